@@ -1,0 +1,19 @@
+"""Each job with reference SQL returns the same rows and columns as DuckDB over sf0.01."""
+
+import pytest
+
+from helpers import duck_columns, duck_rows, spark_rows
+from shoplens.plans import reports
+from shoplens.plans.reference import REFERENCE_SQL
+
+BATCH = sorted(n for n in REFERENCE_SQL if hasattr(reports, n))
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_job_matches_reference_sql(spark, sf001, name):
+    df = getattr(reports, name)(spark, sf001)
+    sql = REFERENCE_SQL[name]
+    assert df.columns == duck_columns(sf001, sql)
+    got, want = spark_rows(df), duck_rows(sf001, sql)
+    assert sum(got.values()) == sum(want.values())
+    assert got == want
