@@ -117,8 +117,9 @@ def page_transition_stationary(
     spark = transitions.sparkSession
     if n == 0:
         return spark.createDataFrame([], "page_id bigint, share double")
-    out = transitions.groupBy(F.col("from_page").alias("k")).agg(F.sum("jump_count").alias("_out"))
-    weights = transitions.join(out, transitions["from_page"] == out["k"]).select(
+    moves = transitions.where(F.col("jump_count") > 0)
+    out = moves.groupBy(F.col("from_page").alias("k")).agg(F.sum("jump_count").alias("_out"))
+    weights = moves.join(out, moves["from_page"] == out["k"]).select(
         F.col("from_page").alias("src"),
         F.col("to_page").alias("dst"),
         (F.lit(damping) * F.col("jump_count") / F.col("_out")).alias("w"),
