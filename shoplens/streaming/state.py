@@ -32,9 +32,13 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table's rows of all epochs; a table no epoch has written yet reads as empty."""
+    """The table's rows of all epochs; a table no epoch has written yet reads as empty.
+
+    Only ``epoch=*`` folders are listed: an epoch that wrote no rows may leave
+    a schema-only file at the table root, which belongs to no epoch.
+    """
     try:
-        return spark.read.schema(with_epoch(schema)).parquet(path)
+        return spark.read.schema(with_epoch(schema)).option("basePath", path).parquet(f"{path}/{EPOCH}=*")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
