@@ -219,3 +219,20 @@ def session_length_quantiles(stats: DataFrame, qs: tuple[float, ...] = QUANTILES
         F.col("actions_q").cast("bigint").alias("actions_q"),
         F.element_at("d", F.col("i") + 1).cast("bigint").alias("duration_q"),
     )
+
+
+def session_positions(actions: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
+    """Each row's 1-based position ``seq`` in its session order, without a whole-session window.
+
+    Rows are numbered inside each (session, hour); a one-row-per-hour summary
+    gives each hour's offset, the count of rows in earlier hours.
+    """
+    base = actions.select("session_id", _hour().alias("_h"), *ORDER_COLS, *cols)
+    w = Window.partitionBy("session_id", "_h").orderBy(*ORDER_COLS)
+    numbered = base.withColumn("_rn", F.row_number().over(w))
+    sizes = numbered.groupBy("session_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("session_id").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("session_id", "_h", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return numbered.join(offsets, ["session_id", "_h"]).select(
+        "session_id", *ORDER_COLS, *cols, (F.col("_off") + F.col("_rn")).alias("seq")
+    )

@@ -572,3 +572,30 @@ SELECT day, area, ad_id, CAST(max(total) AS BIGINT) AS click_count,
     string_agg(city || ':' || {_rate_sql("n", "total", True)}, ', ' ORDER BY rn) FILTER (WHERE rn <= 2)
     || ', 其他:' || {_rate_sql("max(total) - sum(n) FILTER (WHERE rn <= 2)", "max(total)", True)} AS remark
 FROM ranked GROUP BY day, area, ad_id"""
+
+
+# Learned reports.
+
+
+def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import models
+
+    return models.session_purchase_propensity(tables.actions(spark, data_dir), tables.users(spark, data_dir))
+
+
+def user_category_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import models
+
+    return models.user_category_segments(tables.actions(spark, data_dir), tables.users(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import models
+
+    return models.product_recommendations(tables.actions(spark, data_dir), tables.products(spark, data_dir))
+
+
+def ad_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import models
+
+    return models.ad_click_forecast(ads.ad_area_daily_counts(ads.ad_area_city_daily_counts(_clicks(spark, data_dir))))
