@@ -175,10 +175,10 @@ def daily_session_funnel(actions: DataFrame) -> DataFrame:
     kind = action_kind()
     per_session = actions.groupBy("session_id").agg(
         F.min("action_time").alias("_first"),
-        F.max((kind == SEARCH).cast("int")).alias("_s"),
-        F.max((kind == CLICK).cast("int")).alias("_c"),
-        F.max((kind == ORDER).cast("int")).alias("_o"),
-        F.max((kind == PAY).cast("int")).alias("_p"),
+        F.max(F.coalesce(kind == SEARCH, F.lit(False)).cast("int")).alias("_s"),
+        F.max(F.coalesce(kind == CLICK, F.lit(False)).cast("int")).alias("_c"),
+        F.max(F.coalesce(kind == ORDER, F.lit(False)).cast("int")).alias("_o"),
+        F.max(F.coalesce(kind == PAY, F.lit(False)).cast("int")).alias("_p"),
     )
     return per_session.groupBy(F.substring("_first", 1, 10).alias("date")).agg(
         F.count(F.lit(1)).alias("sessions"),

@@ -9,11 +9,13 @@ from shoplens.plans.reference import REFERENCE_SQL
 BATCH = sorted(n for n in REFERENCE_SQL if hasattr(reports, n))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BATCH)
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(reports, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    df = getattr(reports, name)(spark, data_dir)
     sql = REFERENCE_SQL[name]
-    assert df.columns == duck_columns(sf001, sql)
-    got, want = spark_rows(df), duck_rows(sf001, sql)
+    assert df.columns == duck_columns(data_dir, sql)
+    got, want = spark_rows(df), duck_rows(data_dir, sql)
     assert sum(got.values()) == sum(want.values())
     assert got == want
