@@ -251,14 +251,14 @@ HOUR_MS = 3_600_000
 BATCHES_PER_DAY = 86_400_000 // 5000
 
 
-def ad_hourly_counts_watermarked(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_MS) -> DataFrame:
-    """Clicks per ad and UTC hour, dropping clicks whose hour closed before their batch.
+def watermark_kept(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_MS, prior_max_ms: int | None = None) -> DataFrame:
+    """Clicks kept by the hourly watermark rule, with their hour start ``_start`` in epoch ms.
 
     The watermark of logical batch b is the largest click time of all earlier
-    batches minus ``delay_ms``; a click is dropped when its hour ends at or
-    before that watermark, as a streaming window aggregate with this
-    watermark would drop it.  The running maximum is taken within each day of
-    batches and then across days, over per-batch maxima only.
+    batches (and ``prior_max_ms``, the largest seen before these clicks) minus
+    ``delay_ms``; a click is dropped when its hour ends at or before it.  The
+    running maximum is taken within each day of batches and then across days,
+    over per-batch maxima only.
     """
     ms = F.unix_millis("ts")
     per_batch = clicks_b.groupBy("batch_id").agg(F.max(ms).alias("m"))
@@ -268,19 +268,29 @@ def ad_hourly_counts_watermarked(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_M
     per_day = per_batch.groupBy("_bd").agg(F.max("m").alias("dm"))
     across = Window.orderBy("_bd").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.withColumn("_prev_days", F.max("dm").over(across))
+    prior = F.lit(prior_max_ms).cast("bigint")
     marks = per_batch.join(per_day.select("_bd", "_prev_days"), "_bd").select(
-        "batch_id", (F.greatest("_prev_in_day", "_prev_days") - F.lit(delay_ms)).alias("wm")
+        "batch_id", (F.greatest("_prev_in_day", "_prev_days", prior) - F.lit(delay_ms)).alias("wm")
     )
     start_ms = ms - F.pmod(ms, F.lit(HOUR_MS))
-    kept = (
+    return (
         clicks_b.join(marks, "batch_id")
         .withColumn("_start", start_ms)
         .where(F.col("wm").isNull() | ((F.col("_start") + F.lit(HOUR_MS)) > F.col("wm")))
     )
-    counts = kept.groupBy("_start", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def hourly_windows(counts: DataFrame) -> DataFrame:
+    """``_start, ad_id, click_count`` as window_start, window_end, ad_id, click_count."""
     return counts.select(
         F.timestamp_millis("_start").alias("window_start"),
         F.timestamp_millis(F.col("_start") + F.lit(HOUR_MS)).alias("window_end"),
         "ad_id",
-        "click_count",
+        F.col("click_count").cast("bigint").alias("click_count"),
     )
+
+
+def ad_hourly_counts_watermarked(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_MS) -> DataFrame:
+    """Clicks per ad and UTC hour, dropping clicks whose hour closed before their batch arrived."""
+    kept = watermark_kept(clicks_b, delay_ms)
+    return hourly_windows(kept.groupBy("_start", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))

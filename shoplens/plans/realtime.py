@@ -82,3 +82,10 @@ def ad_clicks_deduplicated_stream(spark: SparkSession, data_dir: str) -> DataFra
     root = new_work_dir(spark, "ad-clicks-dedup")
     feeds.run_to_end(feeds.dedup_stream(_topic(spark, data_dir), root))
     return feeds.deduplicated(spark, root)
+
+
+def ad_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly clicks per ad from the watermarked stream: emitted hours plus those still open."""
+    root = new_work_dir(spark, "ad-hourly-counts")
+    feeds.run_to_end(feeds.hourly_stream(_topic(spark, data_dir), root))
+    return feeds.hourly_counts(spark, root)

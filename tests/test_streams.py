@@ -162,3 +162,26 @@ def test_running_counter_matches_batch_count(spark, workdir):
     got = feeds.counter_table(spark, root, USER_COUNTS, keys)
     recs = spark.read.schema(ADS_LOG).parquet(feed)
     assert spark_rows(got) == spark_rows(ads.ad_user_daily_counts(ads.ad_clicks_parsed(recs)))
+
+
+def test_hourly_stream_matches_batch_rule_across_batches(spark, workdir):
+    # Made-up clicks: hour 10 and 12, then a click late enough to be dropped, then one still in time.
+    h = 1717200000000 + 10 * 3_600_000
+    batches = [
+        [f"{h},N,A,u1,1", f"{h + 60_000},N,A,u2,1"],
+        [f"{h + 3 * 3_600_000},N,A,u1,2"],
+        [f"{h + 1000},N,A,u3,1", f"{h + 2 * 3_600_000},N,A,u3,1"],
+    ]
+    feed = f"{workdir}/feed"
+    write_feed(spark, feed, batches)
+    root = f"{workdir}/hourly"
+    feeds.run_to_end(feeds.hourly_stream(ads_file_stream(spark, feed, 1), root))
+    got = feeds.hourly_counts(spark, root)
+    recs = spark.read.schema(ADS_LOG).parquet(feed)
+    want = ads.ad_hourly_counts_watermarked(ads.clicks_with_batch(recs))
+    assert spark_rows(got) == spark_rows(want)
+    # The late click of hour 10 is dropped: its hour closed when hour 13 was seen.
+    hour10 = dt.datetime(2024, 6, 1, 10, 0, 0)
+    assert [r.click_count for r in got.collect() if r.ad_id == "1" and r.window_start == hour10] == [2]
+    closed = spark.read.parquet(f"{root}/closed")
+    assert closed.count() >= 1
