@@ -49,3 +49,96 @@ def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> Dat
     """The row of the largest epoch for each key (a keyed table kept as per-epoch upserts)."""
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(EPOCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+class CounterTable:
+    """Running counts kept as per-epoch deltas plus periodic snapshots by day.
+
+    ``deltas`` holds what each epoch added (partition ``epoch``).  Every
+    ``compact_every`` epochs the totals so far are written to ``snapshots``
+    (partitions ``upto`` and ``day``), so a reader needs one snapshot, pruned
+    to the days it asks for, and at most ``compact_every`` recent deltas; it
+    never rescans the whole history.  Snapshots are rewritten whole by the
+    epoch that makes them, so a replayed epoch writes the same snapshot.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.compact_every = compact_every
+
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/snapshots"
+
+    def snapshot_before(self, epoch: int) -> int | None:
+        """The last snapshot written by an epoch before ``epoch``, if any."""
+        upto = (epoch // self.compact_every) * self.compact_every - 1
+        return upto if upto >= 0 else None
+
+    def write_delta(self, df: DataFrame, epoch: int) -> None:
+        write_epoch(df, self.deltas_path, epoch)
+
+    def _snapshot(self, spark: SparkSession, upto: int) -> DataFrame:
+        snap_schema = T.StructType(self.schema.fields + [T.StructField("upto", T.LongType())])
+        try:
+            table = (
+                spark.read.schema(snap_schema)
+                .option("basePath", self.snapshots_path)
+                .parquet(f"{self.snapshots_path}/upto={upto}")
+            )
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], snap_schema)
+        return table
+
+    def _totals(self, spark: SparkSession, upto: int | None, through: int, days: list[str] | None) -> DataFrame:
+        """Snapshot ``upto`` (if any) plus the deltas of epochs after it, through ``through``."""
+        deltas = read_table(spark, self.deltas_path, self.schema).where(F.col(EPOCH) <= through)
+        parts = []
+        if upto is not None:
+            deltas = deltas.where(F.col(EPOCH) > upto)
+            snapshot = self._snapshot(spark, upto)
+            if days is not None:
+                snapshot = snapshot.where(F.col("day").isin(days))
+            parts.append(snapshot.select(*self.keys, "click_count"))
+        if days is not None:
+            deltas = deltas.where(F.col("day").isin(days))
+        parts.append(deltas.select(*self.keys, "click_count"))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.groupBy(*self.keys).agg(F.sum("click_count").cast("bigint").alias("click_count"))
+
+    def totals_before(self, spark: SparkSession, epoch: int, days: list[str] | None = None) -> DataFrame:
+        """Totals per key over all epochs before ``epoch``, optionally only for ``days``."""
+        return self._totals(spark, self.snapshot_before(epoch), epoch - 1, days)
+
+    def totals_through(self, spark: SparkSession, epoch: int, days: list[str] | None = None) -> DataFrame:
+        """Totals per key over all epochs up to and including ``epoch``."""
+        return self._totals(spark, self.snapshot_before(epoch), epoch, days)
+
+    def maybe_compact(self, spark: SparkSession, epoch: int) -> None:
+        """At the last epoch of each period, write the totals through it as a snapshot."""
+        if (epoch + 1) % self.compact_every:
+            return
+        totals = self._totals(spark, self.snapshot_before(epoch), epoch, None)
+        (
+            totals.withColumn("upto", F.lit(epoch).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto", "day")
+            .parquet(self.snapshots_path)
+        )
+
+    def totals(self, spark: SparkSession, last_epoch: int | None) -> DataFrame:
+        """Totals over every epoch up to ``last_epoch`` (all of them when None)."""
+        if last_epoch is None:
+            last_epoch = read_table(spark, self.deltas_path, self.schema).select(F.max(EPOCH)).first()[0]
+            if last_epoch is None:
+                return spark.createDataFrame([], self.schema)
+        return self.totals_through(spark, last_epoch)

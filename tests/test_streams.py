@@ -61,10 +61,11 @@ def run(job, spark, folder, per_trigger=1):
     job.run_available(ads_file_stream(spark, folder, max_files_per_trigger=per_trigger))
 
 
-def test_ban_across_micro_batches(spark, workdir):
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_ban_across_micro_batches(spark, workdir, compact_every):
     feed = f"{workdir}/feed"
     write_feed(spark, feed, feed_batches())
-    job = AdClickJob(f"{workdir}/job", threshold=3)
+    job = AdClickJob(f"{workdir}/job", threshold=3, compact_every=compact_every)
     run(job, spark, feed)
     bans = job.blacklist(spark).collect()
     assert [(b.user_id, b.max_count) for b in bans] == [("u1", 4)]
@@ -101,10 +102,11 @@ def _drop_last_commit(job):
         os.remove(crc)
 
 
-def test_replayed_batch_changes_nothing(spark, workdir):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_replayed_batch_changes_nothing(spark, workdir, compact_every):
     feed = f"{workdir}/feed"
     write_feed(spark, feed, feed_batches())
-    job = AdClickJob(f"{workdir}/job", threshold=3)
+    job = AdClickJob(f"{workdir}/job", threshold=3, compact_every=compact_every)
     run(job, spark, feed)
     before = _snapshot(job, spark)
     _drop_last_commit(job)
@@ -121,7 +123,7 @@ def test_restart_resumes_from_checkpoint(spark, workdir):
 
     paths = write_feed(spark, f"{workdir}/staged", batches)
     os.makedirs(part)
-    job = AdClickJob(f"{workdir}/job", threshold=3)
+    job = AdClickJob(f"{workdir}/job", threshold=3, compact_every=2)
     os.rename(paths[0], f"{part}/{os.path.basename(paths[0])}")
     run(job, spark, part)
     _drop_last_commit(job)
