@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.text import percent_text
 from shoplens.operators.sessions import page_pairs, page_transition_counts
+from shoplens.sources.workspace import new_work_dir
 
 
 def flow_steps(flow: tuple[int, ...] | list[int]) -> list[tuple[int, int]]:
@@ -85,6 +86,9 @@ def page_transition_rates(actions: DataFrame) -> DataFrame:
     )
 
 
+BROADCAST_EDGE_ROWS = 2_000_000
+
+
 def page_transition_stationary(
     transitions: DataFrame,
     damping: float = 0.85,
@@ -103,18 +107,26 @@ def page_transition_stationary(
     a single join with the fixed edge table and one aggregate, never a dense
     n-by-n matrix or all page pairs.  Every ``check_every`` steps the vector
     is checkpointed (keeping the plan short) and compared with the previous
-    checkpoint; iteration stops once the L1 change is below ``tolerance``.
+    one; iteration stops once the L1 change is below ``tolerance``.
     The error shrinks at least by ``d`` per step, so ``max_iterations`` = 200
     bounds it below 1e-13 even for the slowest-mixing graph.
     """
-    pages = (
+    spark = transitions.sparkSession
+    work = new_work_dir(spark, "page-stationary")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # A written table cuts the lineage and gives the planner its real size.
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    transitions = stored(transitions.select("from_page", "to_page", "jump_count"), "transitions")
+    pages = stored(
         transitions.select(F.col("from_page").alias("k"))
         .union(transitions.select(F.col("to_page").alias("k")))
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "pages",
     )
     n = pages.count()
-    spark = transitions.sparkSession
     if n == 0:
         return spark.createDataFrame([], "page_id bigint, share double")
     moves = transitions.where(F.col("jump_count") > 0)
@@ -132,18 +144,22 @@ def page_transition_stationary(
     col_sums = weights.groupBy(F.col("dst")).agg(F.sum("w").alias("w"))
     total_spread = spread.agg(F.sum("w").alias("w"))
     page_key, const_key = F.lit(False), F.lit(True)
-    edges = (
+    edges = stored(
         weights.select(F.col("src").alias("k"), page_key.alias("ks"), F.col("dst").alias("to"), page_key.alias("ts"), "w")
         .union(spread.select(F.col("src").alias("k"), page_key, F.lit(0).cast("bigint"), const_key, "w"))
         .union(col_sums.select(F.lit(0).cast("bigint"), const_key, F.col("dst"), page_key, "w"))
-        .union(total_spread.select(F.lit(0).cast("bigint"), const_key, F.lit(0).cast("bigint"), const_key, "w"))
-        .checkpoint()
+        .union(total_spread.select(F.lit(0).cast("bigint"), const_key, F.lit(0).cast("bigint"), const_key, "w")),
+        "edges",
     )
+    # The edge table has at most n * n + 2 n + 1 rows; broadcast it only below
+    # a fixed bound, and let the planner pick a shuffle join beyond it.
+    if n * n + 2 * n + 1 <= BROADCAST_EDGE_ROWS:
+        edges = F.broadcast(edges)
     state = pages.select("k", page_key.alias("ks"), F.lit(1.0 / n).alias("v")).checkpoint()
     previous = state
     for step in range(1, max_iterations + 1):
         state = (
-            state.join(F.broadcast(edges), ["k", "ks"])
+            state.join(edges, ["k", "ks"])
             .groupBy(F.col("to").alias("k"), F.col("ts").alias("ks"))
             .agg(F.sum(F.col("v") * F.col("w")).alias("v"))
         )
