@@ -105,3 +105,14 @@ def product_top10(actions: DataFrame, products: DataFrame, n: int = 10) -> DataF
     return top.join(named, "product_id", "left").select(
         "product_id", "product_name", *COUNT_COLUMNS
     )
+
+
+def category_funnel_rates(counts: DataFrame) -> DataFrame:
+    """Orders and payments per click for each category (null where a category has no clicks)."""
+    clicks = F.col("click_count")
+    return counts.select(
+        "category_id",
+        *COUNT_COLUMNS,
+        F.when(clicks > 0, F.col("order_count") / clicks).alias("orders_per_click"),
+        F.when(clicks > 0, F.col("pay_count") / clicks).alias("pays_per_click"),
+    )

@@ -236,3 +236,15 @@ def session_positions(actions: DataFrame, cols: tuple[str, ...] = ()) -> DataFra
     return numbered.join(offsets, ["session_id", "_h"]).select(
         "session_id", *ORDER_COLS, *cols, (F.col("_off") + F.col("_rn")).alias("seq")
     )
+
+
+def session_exit_pages(actions: DataFrame) -> DataFrame:
+    """How many sessions end on each page, and that page's share of all sessions.
+
+    A session's last row is the largest (action_time, page_id), a partial
+    aggregate, so long sessions are folded map-side.
+    """
+    last = actions.groupBy("session_id").agg(F.max(F.struct(*ORDER_COLS)).alias("_last"))
+    per_page = last.groupBy(F.col("_last.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("sessions"))
+    total = per_page.select(F.sum("sessions")).scalar()
+    return per_page.select("page_id", "sessions", (F.col("sessions") / total).alias("share"))

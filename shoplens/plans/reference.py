@@ -9,6 +9,8 @@ REFERENCE_SQL = {
     "category_top_sessions": r.CATEGORY_TOP_SESSIONS_SQL,
     "category_session_click_counts": r.CATEGORY_SESSION_CLICK_COUNTS_SQL,
     "category_daily_counts": r.CATEGORY_DAILY_COUNTS_SQL,
+    "category_funnel_rates": r.CATEGORY_FUNNEL_RATES_SQL,
+    "session_exit_pages": r.SESSION_EXIT_PAGES_SQL,
     "product_action_counts": r.PRODUCT_ACTION_COUNTS_SQL,
     "product_top10": r.PRODUCT_TOP10_SQL,
     "page_visit_counts": r.PAGE_VISIT_COUNTS_SQL,

@@ -62,6 +62,14 @@ def category_session_click_counts(spark: SparkSession, data_dir: str) -> DataFra
     return categories.category_session_click_counts(_cohort(spark, data_dir))
 
 
+def category_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_funnel_rates(categories.category_action_counts(_cohort(spark, data_dir)))
+
+
+def session_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_exit_pages(tables.actions(spark, data_dir))
+
+
 def category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_daily_counts(tables.actions(spark, data_dir))
 
@@ -333,6 +341,14 @@ per_session AS (SELECT CAST(click_category_id AS VARCHAR) AS category_id, sessio
 ranked AS (SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS rn
     FROM per_session WHERE category_id IN (SELECT category_id FROM top))
 SELECT category_id, session_id, click_count FROM ranked WHERE rn <= 10"""
+CATEGORY_FUNNEL_RATES_SQL = f"""WITH {_COHORT}, {_CATEGORY_COUNTS}
+SELECT *, CASE WHEN click_count > 0 THEN CAST(order_count AS DOUBLE) / click_count END AS orders_per_click,
+    CASE WHEN click_count > 0 THEN CAST(pay_count AS DOUBLE) / click_count END AS pays_per_click
+FROM counts"""
+SESSION_EXIT_PAGES_SQL = """WITH last AS (
+    SELECT session_id, arg_max(page_id, (action_time, page_id)) AS page_id FROM user_visit_action GROUP BY session_id),
+per AS (SELECT page_id, count(*) AS sessions FROM last GROUP BY page_id)
+SELECT page_id, sessions, CAST(sessions AS DOUBLE) / sum(sessions) OVER () AS share FROM per"""
 CATEGORY_DAILY_COUNTS_SQL = "WITH " + _kind_counts_sql(
     "user_visit_action", "click_category_id", "order_category_ids", "pay_category_ids", "category_id", "date"
 ) + " SELECT * FROM counts"
