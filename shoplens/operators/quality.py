@@ -8,42 +8,41 @@ from pyspark.sql import functions as F
 from shoplens.sources.schemas import ACTION_COLUMNS
 
 
+def _unknown_per_date(actions: DataFrame, key: str, dim: DataFrame, dim_key: str, name: str) -> DataFrame:
+    """Rows per date whose ``key`` is not among the distinct ``dim_key`` values of ``dim``.
+
+    Rows are first counted per (date, key), so hot keys collapse map-side and
+    only distinct keys meet the dimension.
+    """
+    per_key = actions.groupBy("date", F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    known = dim.select(F.col(dim_key).alias("_k")).distinct()
+    return (
+        per_key.join(known, "_k", "left_anti")
+        .groupBy("date")
+        .agg(F.sum("_n").cast("bigint").alias(name))
+    )
+
+
 def action_reference_check(
     actions: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:
     """Per date: rows, and rows whose user, clicked product or city is unknown.
 
-    Each reference is first reduced to distinct keys of the action table
-    (per date and key) and then checked against the dimension with a left
-    join on distinct dimension keys, so repeated dimension rows change nothing
-    and hot keys are collapsed before any shuffle with the dimension.
+    Repeated dimension rows change nothing, as only distinct keys are checked.
     """
-    def unknown(key: str, dim: DataFrame, dim_key: str, where=None) -> DataFrame:
-        rows = actions if where is None else actions.where(where)
-        per_key = rows.groupBy("date", F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        known = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-        return (
-            per_key.join(known, "_k", "left")
-            .where(F.col("_known").isNull())
-            .groupBy("date")
-            .agg(F.sum("_n").cast("bigint").alias(f"unknown_{key_name[key]}"))
-        )
-
-    key_name = {"user_id": "user", "click_product_id": "product", "city_id": "city"}
     totals = actions.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     parts = [
-        unknown("user_id", users, "user_id"),
-        unknown("click_product_id", products, "product_id", F.col("click_product_id") != -1),
-        unknown("city_id", cities, "city_id"),
+        _unknown_per_date(actions, "user_id", users, "user_id", "unknown_user"),
+        _unknown_per_date(
+            actions.where(F.col("click_product_id") != -1), "click_product_id", products, "product_id", "unknown_product"
+        ),
+        _unknown_per_date(actions, "city_id", cities, "city_id", "unknown_city"),
     ]
     out = totals
     for part in parts:
         out = out.join(part, "date", "left")
-    return out.select(
-        "date",
-        "rows",
-        *[F.coalesce(F.col(f"unknown_{n}"), F.lit(0)).cast("bigint").alias(f"unknown_{n}") for n in ("user", "product", "city")],
-    )
+    names = ("unknown_user", "unknown_product", "unknown_city")
+    return out.select("date", "rows", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
 def duplicate_action_rows(actions: DataFrame) -> DataFrame:
