@@ -49,3 +49,27 @@ def share_remark(
     other = F.concat(F.lit(other_label + ":"), percent_text(rest / total))
     remark = F.array_join(F.concat(parts, F.array(other)), ", ")
     return agg.select(*group_cols, total_col, remark.alias("remark"))
+
+
+def register_city_remark(spark, name: str = "city_remark", other_label: str = OTHER_LABEL) -> None:
+    """Register ``name(cities ARRAY<STRING>)`` as a temporary SQL function of the share remark.
+
+    For use in SQL such as ``SELECT area, product_id, count(*),
+    city_remark(collect_list(city_name)) FROM clicks GROUP BY area, product_id``.
+    It counts members inside the collected list, so it suits small groups
+    only; :func:`share_remark` is the form that scales, counting per member
+    before any list is built.
+    """
+    body = f"""
+        array_join(concat(
+            transform(
+                slice(array_sort(transform(array_distinct(cities),
+                    c -> named_struct('neg', -size(filter(cities, x -> x = c)), 'm', c))), 1, 2),
+                t -> concat(t.m, ':', format_number(CAST(-t.neg AS DOUBLE) / size(cities), '0.00%'))),
+            array(concat('{other_label}:', format_number(
+                CAST(size(cities) + aggregate(
+                    slice(array_sort(transform(array_distinct(cities),
+                        c -> named_struct('neg', -size(filter(cities, x -> x = c)), 'm', c))), 1, 2),
+                    0, (acc, t) -> acc + t.neg) AS DOUBLE) / size(cities), '0.00%')))
+        ), ', ')"""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(cities ARRAY<STRING>) RETURNS STRING RETURN {body}")

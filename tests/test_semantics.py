@@ -195,3 +195,20 @@ def test_stationary_shares_match_a_direct_solve(spark):
     x = x / x.sum()
     for p in n_pages:
         assert got[p] == pytest.approx(x[idx[p]], rel=1e-6)
+
+
+@pytest.mark.parametrize(
+    "cities, remark",
+    [
+        (["A"] * 5 + ["B"] * 3 + ["C"] * 2, "A:50.00%, B:30.00%, 其他:20.00%"),
+        (["A"], "A:100.00%, 其他:0.00%"),
+        (["A"] * 31 + ["B"], "A:96.88%, B:3.12%, 其他:0.00%"),
+    ],
+)
+def test_city_remark_sql_function(spark, cities, remark):
+    from shoplens.functions.shares import register_city_remark
+
+    register_city_remark(spark)
+    df = spark.createDataFrame([(c,) for c in cities], "city string")
+    df.createOrReplaceTempView("remark_cities")
+    assert spark.sql("SELECT city_remark(collect_list(city)) AS r FROM remark_cities").first().r == remark

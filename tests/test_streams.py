@@ -5,7 +5,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from shoplens.operators import ads
