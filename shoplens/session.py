@@ -15,10 +15,12 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "shoplens") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, app: str = "shoplens", extra_conf: dict | None = None
+) -> SparkSession:
     """A local session for single-machine runs and tests; clusters pass their own settings."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in JOB_CONF.items():
+    for key, value in {**JOB_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "8g")

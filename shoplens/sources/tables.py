@@ -7,13 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.sources.schemas import TABLES
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, so scans prune columns and push filters."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one table with its declared schema, so scans prune columns and push filters.
+
+    ``data_dir`` is a folder of ``NAME.parquet`` files, or ``catalog:<database>``
+    for tables registered in the session catalog (a Hive metastore, say); a
+    catalog table must carry the declared columns.
+    """
+    schema = TABLES[name]
+    if data_dir.startswith(CATALOG_PREFIX):
+        database = data_dir[len(CATALOG_PREFIX):]
+        table = spark.table(f"{database}.{name}")
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
