@@ -117,8 +117,8 @@ def test_restart_resumes_from_checkpoint(spark, workdir):
     batches = feed_batches()
     full, part = f"{workdir}/full", f"{workdir}/part"
     write_feed(spark, full, batches)
-    reference = AdClickJob(f"{workdir}/ref", threshold=3)
-    run(reference, spark, full)
+    uninterrupted = AdClickJob(f"{workdir}/ref", threshold=3)
+    run(uninterrupted, spark, full)
 
     paths = write_feed(spark, f"{workdir}/staged", batches)
     os.makedirs(part)
@@ -129,7 +129,7 @@ def test_restart_resumes_from_checkpoint(spark, workdir):
     for p in paths[1:]:
         os.rename(p, f"{part}/{os.path.basename(p)}")
     run(job, spark, part)
-    assert _snapshot(job, spark) == _snapshot(reference, spark)
+    assert _snapshot(job, spark) == _snapshot(uninterrupted, spark)
 
 
 def test_landing_is_exactly_once(spark, workdir):
