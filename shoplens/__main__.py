@@ -49,6 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     rt.add_argument("--topic", default="ads_log")
     rt.add_argument("--landed", help="read landed ads_log Parquet files from this folder instead of Kafka")
     rt.add_argument("--threshold", type=int, default=100)
+    rt.add_argument("--max-offsets", type=int, default=None, help="bound each Kafka micro-batch to this many records")
+    rt.add_argument(
+        "--catch-up", action="store_true",
+        help="decide bans with distributed running sums (for large backlogs) instead of per-user state",
+    )
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -66,15 +71,17 @@ def main(argv: list[str] | None = None) -> None:
         return
 
     from shoplens.streaming.ad_job import AdClickJob
+    from shoplens.streaming.ad_state_job import AdClickStateJob
     from shoplens.streaming.sources import ads_file_stream, ads_kafka_stream
 
     if args.kafka:
-        records = ads_kafka_stream(spark, args.kafka, args.topic)
+        records = ads_kafka_stream(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets)
     elif args.landed:
         records = ads_file_stream(spark, args.landed)
     else:
         parser.error("give --kafka or --landed")
-    query = AdClickJob(args.state, threshold=args.threshold).start(records, query_name="ad_click_stream")
+    job_cls = AdClickJob if args.catch_up else AdClickStateJob
+    query = job_cls(args.state, threshold=args.threshold).start(records, query_name="ad_click_stream")
     query.awaitTermination()
 
 

@@ -11,6 +11,7 @@ from shoplens.operators import ads
 from shoplens.sources.schemas import ADS_LOG
 from shoplens.streaming import feeds
 from shoplens.streaming.ad_job import AdClickJob
+from shoplens.streaming.ad_state_job import AdClickStateJob
 from shoplens.streaming.sources import ads_file_stream
 
 DAY1, DAY2 = 1717200000000, 1717286400000
@@ -60,11 +61,11 @@ def run(job, spark, folder, per_trigger=1):
     job.run_available(ads_file_stream(spark, folder, max_files_per_trigger=per_trigger))
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 50])
-def test_ban_across_micro_batches(spark, workdir, compact_every):
+@pytest.mark.parametrize("job_cls, compact_every", [(AdClickJob, 1), (AdClickJob, 2), (AdClickJob, 50), (AdClickStateJob, 1)])
+def test_ban_across_micro_batches(spark, workdir, job_cls, compact_every):
     feed = f"{workdir}/feed"
     write_feed(spark, feed, feed_batches())
-    job = AdClickJob(f"{workdir}/job", threshold=3, compact_every=compact_every)
+    job = job_cls(f"{workdir}/job", threshold=3, compact_every=compact_every)
     run(job, spark, feed)
     bans = job.blacklist(spark).collect()
     assert [(b.user_id, b.max_count) for b in bans] == [("u1", 4)]
@@ -75,10 +76,11 @@ def test_ban_across_micro_batches(spark, workdir, compact_every):
     assert job.rejects(spark).count() == 1
 
 
-def test_same_result_in_one_micro_batch(spark, workdir):
+@pytest.mark.parametrize("job_cls", [AdClickJob, AdClickStateJob])
+def test_same_result_in_one_micro_batch(spark, workdir, job_cls):
     feed = f"{workdir}/feed"
     write_feed(spark, feed, feed_batches())
-    job = AdClickJob(f"{workdir}/job", threshold=3)
+    job = job_cls(f"{workdir}/job", threshold=3)
     run(job, spark, feed, per_trigger=10)
     assert spark_rows(job.published(spark)) == spark_rows(expected_top(spark, feed, 3))
     assert [(b.user_id, b.max_count) for b in job.blacklist(spark).collect()] == [("u1", 4)]
@@ -101,11 +103,11 @@ def _drop_last_commit(job):
         os.remove(crc)
 
 
-@pytest.mark.parametrize("compact_every", [1, 50])
-def test_replayed_batch_changes_nothing(spark, workdir, compact_every):
+@pytest.mark.parametrize("job_cls, compact_every", [(AdClickJob, 1), (AdClickJob, 50), (AdClickStateJob, 1)])
+def test_replayed_batch_changes_nothing(spark, workdir, job_cls, compact_every):
     feed = f"{workdir}/feed"
     write_feed(spark, feed, feed_batches())
-    job = AdClickJob(f"{workdir}/job", threshold=3, compact_every=compact_every)
+    job = job_cls(f"{workdir}/job", threshold=3, compact_every=compact_every)
     run(job, spark, feed)
     before = _snapshot(job, spark)
     _drop_last_commit(job)
@@ -113,16 +115,17 @@ def test_replayed_batch_changes_nothing(spark, workdir, compact_every):
     assert _snapshot(job, spark) == before
 
 
-def test_restart_resumes_from_checkpoint(spark, workdir):
+@pytest.mark.parametrize("job_cls", [AdClickJob, AdClickStateJob])
+def test_restart_resumes_from_checkpoint(spark, workdir, job_cls):
     batches = feed_batches()
     full, part = f"{workdir}/full", f"{workdir}/part"
     write_feed(spark, full, batches)
-    uninterrupted = AdClickJob(f"{workdir}/ref", threshold=3)
+    uninterrupted = job_cls(f"{workdir}/ref", threshold=3)
     run(uninterrupted, spark, full)
 
     paths = write_feed(spark, f"{workdir}/staged", batches)
     os.makedirs(part)
-    job = AdClickJob(f"{workdir}/job", threshold=3, compact_every=2)
+    job = job_cls(f"{workdir}/job", threshold=3, compact_every=2)
     os.rename(paths[0], f"{part}/{os.path.basename(paths[0])}")
     run(job, spark, part)
     _drop_last_commit(job)
