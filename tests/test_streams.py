@@ -189,3 +189,14 @@ def test_hourly_stream_matches_batch_rule_across_batches(spark, workdir):
     assert [r.click_count for r in got.collect() if r.ad_id == "1" and r.window_start == hour10] == [2]
     closed = spark.read.parquet(f"{root}/closed")
     assert closed.count() >= 1
+
+
+def test_live_and_catch_up_jobs_agree_on_the_whole_feed(spark, sf001, workdir):
+    feed = ads_file_stream(spark, f"{sf001}/ads_log.parquet")
+    live = AdClickStateJob(f"{workdir}/live", threshold=40)
+    live.run_available(feed)
+    catch_up = AdClickJob(f"{workdir}/catch-up", threshold=40)
+    catch_up.run_available(ads_file_stream(spark, f"{sf001}/ads_log.parquet"))
+    for view in ("published", "blacklist", "counter_entries", "rejects"):
+        assert spark_rows(getattr(live, view)(spark)) == spark_rows(getattr(catch_up, view)(spark))
+    assert live.blacklist(spark).count() == 1
