@@ -1,8 +1,8 @@
-"""Reference SQL of the jobs, by job name, for checking them against an independent engine."""
+"""DuckDB SQL stating each job's result, by job name, for checking the jobs against an independent engine."""
 
 from shoplens.plans import reports as r
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "cohort_actions": r.COHORT_ACTIONS_SQL,
     "category_action_counts": r.CATEGORY_ACTION_COUNTS_SQL,
     "category_top10": r.CATEGORY_TOP10_SQL,

@@ -296,7 +296,7 @@ def ad_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFram
     return ads.ad_hourly_counts_watermarked(_clicks_b(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named as the tables.
+# DuckDB SQL stating the results of the jobs above, over views named as the tables.
 # Each states the job's result independently of the DataFrame code; the
 # tests compare the two.
 
@@ -309,7 +309,7 @@ COHORT_ACTIONS_SQL = f"WITH {_COHORT} SELECT * FROM cohort"
 
 
 def _kind_counts_sql(source: str, click: str, order: str, pay: str, id_name: str, extra: str = "") -> str:
-    """Reference SQL of click/order/pay counts per named id over ``source``."""
+    """DuckDB SQL of click/order/pay counts per named id over ``source``."""
     sel = f"{extra}, " if extra else ""
     return f"""named AS (
     SELECT {sel}'click' AS kind, CAST({click} AS VARCHAR) AS {id_name} FROM {source} WHERE {click} <> -1
