@@ -294,3 +294,20 @@ def ad_hourly_counts_watermarked(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_M
     """Clicks per ad and UTC hour, dropping clicks whose hour closed before their batch arrived."""
     kept = watermark_kept(clicks_b, delay_ms)
     return hourly_windows(kept.groupBy("_start", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
+
+
+def ad_click_bursts(clicks: DataFrame, min_clicks: int = 20) -> DataFrame:
+    """Users clicking one ad at least ``min_clicks`` times within one UTC hour.
+
+    An early signal of click fraud, before the daily ban threshold is
+    reached.  Columns: user_id, ad_id, hour_start, clicks.
+    """
+    ms = F.unix_millis("ts")
+    start = ms - F.pmod(ms, F.lit(HOUR_MS))
+    return (
+        clicks.where(F.col("ts").isNotNull())
+        .groupBy("user_id", "ad_id", start.alias("_start"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+        .where(F.col("clicks") >= min_clicks)
+        .select("user_id", "ad_id", F.timestamp_millis("_start").alias("hour_start"), "clicks")
+    )

@@ -57,4 +57,5 @@ DUCKDB_SQL = {
     "ad_late_click_counts": r.AD_LATE_CLICK_COUNTS_SQL,
     "ad_unmapped_locations": r.AD_UNMAPPED_LOCATIONS_SQL,
     "ad_batch_sizes": r.AD_BATCH_SIZES_SQL,
+    "ad_click_bursts": r.AD_CLICK_BURSTS_SQL,
 }

@@ -292,6 +292,10 @@ def ad_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_batch_sizes(_records(spark, data_dir))
 
 
+def ad_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_click_bursts(_clicks(spark, data_dir))
+
+
 def ad_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_hourly_counts_watermarked(_clicks_b(spark, data_dir))
 
@@ -575,6 +579,9 @@ AD_UNMAPPED_LOCATIONS_SQL = f"""WITH {_PARSED}
 SELECT area, city, count(*) AS clicks FROM clicks c
 WHERE NOT EXISTS (SELECT 1 FROM city_info k WHERE k.area = c.area AND k.city_name = c.city)
 GROUP BY ALL"""
+AD_CLICK_BURSTS_SQL = f"""WITH {_PARSED}
+SELECT user_id, ad_id, epoch_ms(epoch_ms(ts) - epoch_ms(ts) % 3600000) AS hour_start, count(*) AS clicks
+FROM clicks GROUP BY ALL HAVING count(*) >= 20"""
 AD_BATCH_SIZES_SQL = f"""WITH {_PARSED},
 recs AS (SELECT epoch_ms(arrival_ts) // 5000 AS batch_id, count(*) AS records FROM ads_log GROUP BY ALL),
 cl AS (SELECT batch_id, count(*) AS clicks, max(epoch_ms(arrival_ts) - epoch_ms(ts)) AS max_lag_ms FROM clicks GROUP BY ALL)
