@@ -42,3 +42,15 @@ def test_catalog_tables_read_like_a_folder(spark, sf001):
         replace_table(tables.read_table(spark, sf001, name), f"shop_test.{name}")
     got = reports.area_top3_products(spark, "catalog:shop_test")
     assert spark_rows(got) == spark_rows(reports.area_top3_products(spark, sf001))
+
+
+@pytest.mark.parametrize("name", ["ad_late_click_counts", "ad_batch_sizes", "ad_hourly_counts_watermarked", "session_stats", "condition_params"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    job = getattr(reports, name)
+    utc = spark_rows(job(spark, sf001))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark_rows(job(spark, sf001)) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
