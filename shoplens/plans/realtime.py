@@ -65,17 +65,24 @@ def ad_area_city_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_daily_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming estimate of distinct users per day and ad, from HyperLogLog state."""
+    """Streaming estimate of distinct users per day and ad.
+
+    The state holds a mergeable HyperLogLog sketch per (day, ad); small
+    groups stay in the sketch's exact list mode, larger ones are estimated
+    with about 0.8% relative error (lgConfigK 14).
+    """
     from pyspark.sql import types as T
 
     keys = ["day", "ad_id"]
     root = new_work_dir(spark, "ad-daily-unique-users")
-    est = {"users": F.approx_count_distinct("user_id", 0.01)}
-    feeds.run_to_end(feeds.running_counter(_topic(spark, data_dir), keys, root, est))
+    sketch = {"sketch": F.hll_sketch_agg("user_id", 14)}
+    feeds.run_to_end(feeds.running_counter(_topic(spark, data_dir), keys, root, sketch))
     schema = T.StructType(
-        [T.StructField("day", T.StringType()), T.StructField("ad_id", T.StringType()), T.StructField("users", T.LongType())]
+        [T.StructField("day", T.StringType()), T.StructField("ad_id", T.StringType()), T.StructField("sketch", T.BinaryType())]
+    )
+    return feeds.counter_table(spark, root, schema, keys).select(
+        *keys, F.hll_sketch_estimate("sketch").cast("bigint").alias("users")
     )
-    return feeds.counter_table(spark, root, schema, keys)
 
 
 def ad_clicks_deduplicated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
