@@ -58,4 +58,6 @@ DUCKDB_SQL = {
     "ad_unmapped_locations": r.AD_UNMAPPED_LOCATIONS_SQL,
     "ad_batch_sizes": r.AD_BATCH_SIZES_SQL,
     "ad_click_bursts": r.AD_CLICK_BURSTS_SQL,
+    "ingest_ads_log": r.INGEST_ADS_LOG_SQL,
+    "ingest_visit_actions": r.INGEST_VISIT_ACTIONS_SQL,
 }

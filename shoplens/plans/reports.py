@@ -622,3 +622,16 @@ def ad_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.operators import models
 
     return models.ad_click_forecast(ads.ad_area_daily_counts(ads.ad_area_city_daily_counts(_clicks(spark, data_dir))))
+
+INGEST_ADS_LOG_SQL = """SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS arrival_day, count(*) AS records,
+    min(log_offset) AS min_offset, max(log_offset) AS max_offset
+FROM ads_log GROUP BY ALL"""
+INGEST_VISIT_ACTIONS_SQL = """WITH v AS (
+    SELECT *, coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+        AND regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND page_id >= 1, false) AS ok
+    FROM user_visit_action)
+SELECT date, count(*) FILTER (WHERE ok) AS rows_loaded,
+    count(*) FILTER (WHERE ok AND substr(action_time, 1, 10) <> date) AS rows_late,
+    count(*) FILTER (WHERE NOT ok) AS rows_rejected
+FROM v GROUP BY date HAVING count(*) FILTER (WHERE ok) > 0"""
