@@ -138,3 +138,27 @@ def test_segments_cover_known_users_with_interests(spark, sf001):
     seg = reports.user_category_segments(spark, sf001)
     assert seg.select("user_id").distinct().count() == seg.count()
     assert seg.where("segment < 0 OR segment >= 8").count() == 0
+
+
+def test_stationary_shares_on_the_real_graph_match_a_direct_solve(spark, acts):
+    import numpy as np
+
+    from shoplens.operators import pages
+
+    transitions = sessions.page_transition_counts(acts)
+    got = {r.page_id: r.share for r in pages.page_transition_stationary(transitions).collect()}
+    edges = [(r.from_page, r.to_page, r.jump_count) for r in transitions.collect()]
+    ids = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    idx = {p: i for i, p in enumerate(ids)}
+    n = len(ids)
+    P = np.zeros((n, n))
+    for a, b, c in edges:
+        P[idx[a], idx[b]] += c
+    for i in range(n):
+        P[i] = P[i] / P[i].sum() if P[i].sum() else np.full(n, 1.0 / n)
+    # x (I - 0.85 P) = 0.15 / n, solved directly.
+    x = np.linalg.solve((np.eye(n) - 0.85 * P).T, np.full(n, 0.15 / n))
+    x = x / x.sum()
+    assert set(got) == set(ids)
+    for p in ids:
+        assert got[p] == pytest.approx(x[idx[p]], rel=1e-6)
