@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import attach, settled
-from shoplens.llm.textscan import Words, binary_rows, covered, joined_cells, text_slices
+from shoplens.llm.textscan import Words, binary_rows, covered, joined_cells, mix, text_slices
 
 REPEAT = 50
 BLOCK = 25  # at most (REPEAT + 1) / 2, so that each repeat holds a whole block
@@ -65,26 +65,35 @@ def _probes(parts: int):
     return scan
 
 
-def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the keys under which one document's block meets a window of another."""
-    keys, docs = _gathered(batches, np.uint32)
-    order = np.argsort(keys >> 1, kind="stable")
-    keys, docs = keys[order], docs[order]
-    if not len(keys):
-        return
-    edge = np.flatnonzero(np.r_[True, keys[1:] >> 1 != keys[:-1] >> 1])
-    hit = (np.maximum.reduceat(keys & 1, edge) == 1) & (np.minimum.reduceat(docs, edge) != np.maximum.reduceat(docs, edge))
-    hit = np.repeat(hit, np.diff(np.r_[edge, len(keys)]))
-    yield from _by_document(keys[hit] >> 1, docs[hit])
+def _hits(parts: int):
+    """The keys under which one document's block meets a window of another, for both, packed by document."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs = _gathered(batches, np.uint32)
+        order = np.argsort(keys >> 1, kind="stable")
+        keys, docs = keys[order], docs[order]
+        if len(keys):
+            edge = np.flatnonzero(np.r_[True, keys[1:] >> 1 != keys[:-1] >> 1])
+            hit = (np.maximum.reduceat(keys & 1, edge) == 1) & (np.minimum.reduceat(docs, edge) != np.maximum.reduceat(docs, edge))
+            hit = np.repeat(hit, np.diff(np.r_[edge, len(keys)]))
+            yield _pack(keys[hit] >> 1, mix(docs[hit].view(np.uint64)), docs[hit], parts)
 
-def _by_document(keys: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(docs, kind="stable")
-    found, counts = np.unique(docs, return_counts=True)
-    ends = np.r_[0, np.cumsum(counts)]
-    for i in range(0, len(found), 1000):
-        cells = binary_rows(keys[order[ends[i] : ends[min(i + 1000, len(found))]]], counts[i : i + 1000])
-        yield pa.RecordBatch.from_arrays([pa.array(found[i : i + 1000]), cells], names=["doc_id", "keys"])
+    return find
+
+
+def _by_document(kind: type):
+    """One row per document with all its keys, from packed rows of whole documents."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs = _gathered(batches, kind)
+        order = np.argsort(docs, kind="stable")
+        found, counts = np.unique(docs, return_counts=True)
+        ends = np.r_[0, np.cumsum(counts)]
+        for i in range(0, len(found), 1000):
+            cells = binary_rows(keys[order[ends[i] : ends[min(i + 1000, len(found))]]], counts[i : i + 1000])
+            yield pa.RecordBatch.from_arrays([pa.array(found[i : i + 1000]), cells], names=["doc_id", "keys"])
+
+    return gather
 
 
 def _spans(parts: int):
@@ -98,8 +107,8 @@ def _spans(parts: int):
             anchors = (anchors >> np.uint64(33)).astype(np.uint32)
             hit = np.zeros(len(hashes) + REPEAT, bool)
             cut = np.searchsorted(at, words.first)
-            for i, cells in enumerate(batch.column(2).to_pylist()):
-                known = np.frombuffer(b"".join(cells), np.uint32)
+            for i, cell in enumerate(batch.column(2).to_pylist()):
+                known = np.frombuffer(cell, np.uint32)
                 hit[at[cut[i] : cut[i + 1]]] = np.isin(anchors[cut[i] : cut[i + 1]], known)
             start, spans = words.windows(hashes, REPEAT)
             hits = np.r_[0, np.cumsum(hit)]
@@ -109,30 +118,33 @@ def _spans(parts: int):
     return scan
 
 
-def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the windows that a document of smaller id holds too."""
-    keys, docs = _gathered(batches, np.uint64)
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    if not len(keys):
-        return
-    edge = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    later = docs > np.repeat(np.minimum.reduceat(docs, edge), np.diff(np.r_[edge, len(keys)]))
-    yield from _by_document(keys[later], docs[later])
+def _later(parts: int):
+    """The windows that a document of smaller id holds too, packed by document."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs = _gathered(batches, np.uint64)
+        order = np.argsort(keys, kind="stable")
+        keys, docs = keys[order], docs[order]
+        if len(keys):
+            edge = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            later = docs > np.repeat(np.minimum.reduceat(docs, edge), np.diff(np.r_[edge, len(keys)]))
+            yield _pack(keys[later], mix(docs[later].view(np.uint64)), docs[later], parts)
+
+    return find
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, keys): per document the 50-word windows that a smaller doc_id holds, as cells of 64-bit hashes.
+    """(doc_id, keys): per document the 50-word windows that a smaller doc_id holds, as a cell of 64-bit hashes.
 
     Hashes are spread over spark.sql.shuffle.partitions tasks; set it so that a
     task's share of the corpus fits in memory, as for any other shuffle.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    probes = texts.mapInArrow(_probes(parts), _PACKED).repartitionById(parts, "part")
-    hits = probes.mapInArrow(_hits, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    near = attach(texts, hits).where("_fact_keys is not null").mapInArrow(_spans(parts), _PACKED).repartitionById(parts, "part")
-    return near.mapInArrow(_later, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    dealt = lambda rows, step: rows.mapInArrow(step, _PACKED).repartitionById(parts, "part")
+    hits = dealt(dealt(texts, _probes(parts)), _hits(parts)).mapInArrow(_by_document(np.uint32), "doc_id long, keys binary")
+    near = attach(texts, hits).where("_fact_keys is not null")
+    return dealt(dealt(near, _spans(parts)), _later(parts)).mapInArrow(_by_document(np.uint64), "doc_id long, keys binary")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +152,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(texts)
         start, spans = words.windows(words.hashes(), REPEAT)
         cut, gone = np.searchsorted(start, words.first), np.zeros(len(start), bool)
-        for i, cells in enumerate(batch.column(2).to_pylist()):
-            if cells:
-                gone[cut[i] : cut[i + 1]] = np.isin(spans[cut[i] : cut[i + 1]], np.frombuffer(b"".join(cells), np.uint64))
+        for i, cell in enumerate(batch.column(2).to_pylist()):
+            if cell:
+                gone[cut[i] : cut[i + 1]] = np.isin(spans[cut[i] : cut[i + 1]], np.frombuffer(cell, np.uint64))
         drop = covered(start[gone], REPEAT, len(words.start))
         dropped = np.r_[0, np.cumsum(drop)]
         data, kept = texts.data.tobytes(), []
