@@ -3,7 +3,8 @@
 A record is a click when its text is not null, has at least five
 comma-separated fields, and field 1 is an optional ``-`` followed by 1 to 18
 digits.  Fields 2 to 5 are kept as they stand (not trimmed) and fields after
-the fifth are ignored.  Every other record is a reject with a reason.
+the fifth are ignored.  A click whose time does not fit in a timestamp has a
+null time and day.  Every other record is a reject with a reason.
 """
 
 from __future__ import annotations
@@ -11,14 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import utc_day_from_millis
+from shoplens.functions.text import MAX_TS_MS, utc_day_from_millis
 
 TS_PATTERN = r"^-?[0-9]{1,18}$"
 BATCH_MS = 5000
 
-# Epoch milliseconds beyond this cannot be held as a microsecond timestamp.
-MAX_TS_MS = 9_223_372_036_854_775
-
 
 def _fields() -> Column:
     return F.split(F.col("value"), ",", -1)

@@ -43,10 +43,10 @@ def share_remark(
     total = F.col(total_col)
     parts = F.transform(
         F.col("_top"),
-        lambda x: F.concat(x["m"], F.lit(":"), percent_text(-x["neg"] / total)),
+        lambda x: F.concat(x["m"], F.lit(":"), percent_text(-x["neg"], total)),
     )
     rest = total + F.aggregate(F.col("_top"), F.lit(0).cast("bigint"), lambda acc, x: acc + x["neg"])
-    other = F.concat(F.lit(other_label + ":"), percent_text(rest / total))
+    other = F.concat(F.lit(other_label + ":"), percent_text(rest, total))
     remark = F.array_join(F.concat(parts, F.array(other)), ", ")
     return agg.select(*group_cols, total_col, remark.alias("remark"))
 

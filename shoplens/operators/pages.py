@@ -69,7 +69,7 @@ def page_conversion(actions: DataFrame, flow, by_date: bool = False) -> DataFram
         F.concat(F.col("from_page").cast("string"), F.lit("->"), F.col("to_page").cast("string")).alias("page_jump"),
         "jump_count",
         "visit_count",
-        percent_text(F.col("jump_count") / F.col("visit_count"), leading_zero=False).alias("conversion_rate"),
+        percent_text(F.col("jump_count"), F.col("visit_count"), leading_zero=False).alias("conversion_rate"),
     )
 
 
@@ -86,9 +86,6 @@ def page_transition_rates(actions: DataFrame) -> DataFrame:
     )
 
 
-BROADCAST_EDGE_ROWS = 2_000_000
-
-
 def page_transition_stationary(
     transitions: DataFrame,
     damping: float = 0.85,
@@ -151,10 +148,6 @@ def page_transition_stationary(
         .union(total_spread.select(F.lit(0).cast("bigint"), const_key, F.lit(0).cast("bigint"), const_key, "w")),
         "edges",
     )
-    # The edge table has at most n * n + 2 n + 1 rows; broadcast it only below
-    # a fixed bound, and let the planner pick a shuffle join beyond it.
-    if n * n + 2 * n + 1 <= BROADCAST_EDGE_ROWS:
-        edges = F.broadcast(edges)
     state = pages.select("k", page_key.alias("ks"), F.lit(1.0 / n).alias("v")).checkpoint()
     previous = state
     for step in range(1, max_iterations + 1):
@@ -173,6 +166,8 @@ def page_transition_stationary(
             previous = state
             if change is None or change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"page shares still change by {change} after {max_iterations} steps")
     const = state.where(F.col("ks")).select(F.max("v")).scalar()
     vector = pages.join(state.where(~F.col("ks")).select("k", "v"), "k", "left")
     shares = vector.select(F.col("k").alias("page_id"), (F.coalesce("v", F.lit(0.0)) + const).alias("x"))

@@ -31,12 +31,14 @@ def page_pairs(actions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     the ``date`` a jump is reported under).
     """
     base = actions.select("session_id", _hour().alias("_h"), *ORDER_COLS, *carry)
-    w = Window.partitionBy("session_id", "_h").orderBy(*ORDER_COLS)
-    seq = base.withColumn("_next", F.lead("page_id").over(w))
+    w = Window.partitionBy("session_id", "_h").orderBy(*ORDER_COLS, *carry)
+    seq = base.withColumns({"_next": F.lead("page_id").over(w), "_previous": F.lag("page_id").over(w)})
     inner = seq.where(F.col("_next").isNotNull()).select(
         "session_id", F.col("page_id").alias("from_page"), F.col("_next").alias("to_page"), *carry
     )
-    edges = seq.groupBy("session_id", "_h").agg(
+    # Each hour's ends come from the same windowed rows, so the actions are read and shuffled once.
+    ends = seq.where(F.col("_next").isNull() | F.col("_previous").isNull())
+    edges = ends.groupBy("session_id", "_h").agg(
         F.min(F.struct(*ORDER_COLS)).alias("_first"),
         F.max(F.struct(*ORDER_COLS, *carry)).alias("_last"),
     )

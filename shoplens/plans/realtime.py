@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import ads
 from shoplens.sources.tables import table_path
 from shoplens.sources.workspace import new_work_dir
 from shoplens.streaming import feeds
@@ -96,3 +97,25 @@ def ad_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFram
     root = new_work_dir(spark, "ad-hourly-counts")
     feeds.run_to_end(feeds.hourly_stream(_topic(spark, data_dir), root))
     return feeds.hourly_counts(spark, root)
+
+
+def ad_click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of records that could not be parsed, as the parsing stream writes it."""
+    root = new_work_dir(spark, "ad-click-rejects")
+    feeds.run_to_end(feeds.parse_stream(_topic(spark, data_dir), root))
+    return feeds.parsed_rejects(spark, root)
+
+
+def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users that the real-time job has added to its blacklist."""
+    return run_ad_job(spark, data_dir).blacklist(spark).select("user_id").distinct()
+
+
+def ad_counter_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both counters of the real-time job as key-value entries."""
+    return run_ad_job(spark, data_dir).counter_entries(spark)
+
+
+def ad_area_top3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ads per day and area over all clicks, from the running counter of clicks per city."""
+    return ads.top_ads_json(ads.ad_area_daily_counts(ad_area_city_daily_counts(spark, data_dir)))

@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 from shoplens.sources.schemas import ADS_LOG
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def ads_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed ``ads_log`` Parquet files (a folder or one file) read as a stream with a declared schema.
 
-    A single file is read through its folder with a file-name filter, as the
-    stream file source lists folders.
+    The stream file source lists folders, so a single file is read through its
+    folder with a file-name filter.  The file system says which of the two the
+    path is: a table that Spark wrote is a folder, whatever its name ends in.
     """
     reader = spark.readStream.schema(ADS_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    if not _is_folder(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
