@@ -92,7 +92,9 @@ def _recursion(start: np.ndarray, end: np.ndarray, weight: np.ndarray, depth: np
     order = np.lexsort((end, depth))
     start, end, weight = start[order], end[order], weight[order]
     steps = np.flatnonzero(np.r_[True, np.diff(depth[order]) > 0, True])
-    total[np.setdiff1d(start, end, assume_unique=False)] = 0.0
+    entered = np.zeros(size, bool)
+    entered[end] = True
+    total[start[~entered[start]]] = 0.0
     for a, b in zip(steps[:-1], steps[1:], strict=True):
         value = total[start[a:b]] + weight[a:b]
         group = np.flatnonzero(np.r_[True, np.diff(end[a:b]) > 0])
