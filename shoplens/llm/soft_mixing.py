@@ -59,7 +59,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     labelled has (doc_id, domain) of documents to learn from.  With these rates
     the expected words of each domain are its share of all words in docs.
     Shares are scaled to sum to one over the domains that labelled knows;
-    domains without a share are aimed at zero.  Null and empty texts have no
+    domains without a share are aimed at zero, and if none has one, or nothing
+    is labelled, every rate stays 1.  Null and empty texts have no
     words and a rate like any text's; rows without doc_id get a rate too.
     """
     model = train(sampled(labelled, "domain", docs))
@@ -67,7 +68,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     classes = len(model.classes)
     mass = _expected(scored, classes, [])
     share = np.array([targets.get(c, 0.0) for c in model.classes])
-    goal = share / (share.sum() or 1.0) * mass.sum()
+    goal = share / share.sum() * mass.sum() if share.sum() else mass
     steps: list[np.ndarray] = []
     total = mass
     for _ in range(PASSES):

@@ -95,8 +95,8 @@ def train(examples: DataFrame, sample: int = SAMPLE, seed: int = 7) -> Model:
     if len(rows) > sample:
         raise ValueError(f"{len(rows)} examples; take a sample of at most {sample}")
     classes = sorted({r[0] for r in rows})
-    if not classes:
-        raise ValueError("no labelled examples to learn from")
+    if not classes:  # nothing to learn from: one unnamed class for every text
+        return Model([""], np.zeros((1, (1 << HASH_BITS) + 1), np.float32), np.zeros(1))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIM, 1 / DIM, ((1 << HASH_BITS) + 1, DIM)).astype(np.float32)
     output = rng.normal(0, 1, (DIM, len(classes))).astype(np.float32)
@@ -155,11 +155,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_F
 
     Learns from labelled documents that are not held out.  Null and empty texts
     score as the average label; a row without doc_id is scored too, with a null
-    held_out.  If all labels agree, every score is 1 or 0 accordingly.
+    held_out.  If all labels agree, every score is 1 or 0 accordingly; without
+    any labelled text every score is 1, so that nothing is rejected.
     """
     model = train(sampled(labels.where(~held_out()), "quality", docs))
     good = model.classes.index("1") if "1" in model.classes else None
-    score = F.lit(0.0) if good is None else F.col("posteriors")[good]
+    score = F.lit(float(model.classes == [""])) if good is None else F.col("posteriors")[good]
     out = with_posteriors(docs, model).select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return out.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
