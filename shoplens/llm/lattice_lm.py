@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import settled
-from shoplens.llm.textscan import BYTE_CODES, Texts, Words, span_hashes, text_slices
+from shoplens.llm.textscan import BYTE_CODES, Words, hashes_between, prefix_sums, span_hashes, text_slices
 
 VOCABULARY = "piece_bpe_32k.model"
 FREQUENT = 500_000  # a word is frequent from this share of all words on, so there are no more frequent ones
@@ -33,6 +33,9 @@ DISCOUNT = 0.75  # of each training word's count, left to the pieces
 PRIOR = 1000.0  # as many words do the vocabulary's own scores weigh
 COMMON_LANGUAGE = 0.01  # share of training documents from which a language has word counts of its own; the rest share theirs
 
+_BUCKET_BITS = 20
+_BUCKET_SHIFT = np.uint64(64 - _BUCKET_BITS)
+
 
 @dataclass
 class Pieces:
@@ -65,61 +68,78 @@ class Pieces:
         weights = np.array(list(found.values()))
         return Pieces(hashes[order], lengths[order], (weights - np.logaddexp.reduce(weights))[order])
 
-    def lattice(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece that fits into the words at bounds: its start and end byte, and its index."""
-        codes, position = BYTE_CODES[data], np.arange(len(data))
-        begin = np.repeat(bounds[:-1], np.diff(bounds))
-        quick = np.zeros(1 << 20, bool)
-        quick[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
-        starts, ends, found = [], [], []
-        for size in np.unique(self.lengths):
-            end = position[position + 1 - begin >= size] + 1
-            if not len(end):
-                break
-            hashes = span_hashes(codes, end - size, end)
-            maybe = np.flatnonzero(quick[(hashes >> np.uint64(44)).astype(np.int64)])
-            index = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-            hit = self.hashes[index] == hashes[maybe]
-            starts.append(end[maybe[hit]] - size)
-            ends.append(end[maybe[hit]])
-            found.append(index[hit])
-        return np.concatenate(starts), np.concatenate(ends), np.concatenate(found)
-
-
-def _recursion(start: np.ndarray, end: np.ndarray, weight: np.ndarray, depth: np.ndarray, size: int) -> np.ndarray:
-    """Log sums of the weights of all paths to each of `size` nodes; depth orders the edges by their ends."""
-    total = np.full(size, -np.inf)
-    order = np.lexsort((end, depth))
-    start, end, weight = start[order], end[order], weight[order]
-    steps = np.flatnonzero(np.r_[True, np.diff(depth[order]) > 0, True])
-    entered = np.zeros(size, bool)
-    entered[end] = True
-    total[start[~entered[start]]] = 0.0
-    for a, b in zip(steps[:-1], steps[1:], strict=True):
-        value = total[start[a:b]] + weight[a:b]
-        group = np.flatnonzero(np.r_[True, np.diff(end[a:b]) > 0])
-        total[end[a:b][group]] = np.logaddexp.reduceat(value, group)
-    return total
+    def __post_init__(self) -> None:
+        self.bucket = np.searchsorted(self.hashes, np.arange((1 << _BUCKET_BITS) + 1, dtype=np.uint64) << _BUCKET_SHIFT).astype(np.int32)
+        self.bucket[-1] = len(self.hashes)
+        self.most = int(np.diff(self.bucket).max())
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in hashes that hold a piece's hash, and the indexes of these pieces."""
+        bucket = (hashes >> _BUCKET_SHIFT).astype(np.int64)
+        at, last = self.bucket[bucket], self.bucket[1:][bucket]
+        where, found = [], []
+        left = np.flatnonzero(at < last)
+        for i in range(self.most):
+            piece = at[left] + i
+            hit = self.hashes[piece] == hashes[left]
+            where.append(left[hit])
+            found.append(piece[hit])
+            left = left[~hit & (piece + 1 < last[left])]
+        return np.concatenate(where), np.concatenate(found)
 
 
 def word_scores(words: list[bytes], pieces: Pieces, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each word over all segmentations; with counts, also the pieces' expected uses."""
+    """Log probability of each word over all segmentations; with counts, also the pieces' expected uses.
+
+    A word's nodes lie between its bytes and at both ends.  They are numbered by
+    depth and then by word, longest words first, so each depth is one run of
+    nodes, and the arcs into it are one run of arcs.
+    """
     sizes = np.array([len(w) + 1 for w in words])
-    bounds = np.r_[0, np.cumsum(sizes)]
-    data = np.frombuffer(b"".join(b" " + w for w in words), np.uint8)
-    start, end, piece = pieces.lattice(data, bounds)
-    word = np.searchsorted(bounds, start, "right") - 1
-    # a word's nodes lie between its bytes and at both ends
-    start, end, weight = start + word, end + word, pieces.weights[piece]
-    first, last = bounds[:-1] + np.arange(len(words)), bounds[1:] + np.arange(len(words))
-    forward = _recursion(start, end, weight, end - first[word], int(last[-1]) + 1)
-    score = forward[last]
+    order = np.argsort(-sizes, kind="stable")
+    sizes = sizes[order]
+    data = np.frombuffer(b"".join([b" " + words[i] for i in order.tolist()]), np.uint8)
+    word = np.repeat(np.arange(len(words)), sizes)
+    depth = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    level = np.r_[0, np.cumsum(np.searchsorted(-sizes, -np.arange(sizes[0] + 1), "right"))]
+    before, after = level[depth] + word, level[depth + 1] + word
+
+    sums, arcs, end = prefix_sums(BYTE_CODES[data]), [], np.arange(len(data))
+    for size in np.unique(pieces.lengths):
+        end = end[depth[end] + 1 >= size]
+        if not len(end):
+            break
+        hit, piece = pieces.find(hashes_between(sums, end + 1 - size, end + 1))
+        arcs.append((before[end[hit] + 1 - size], after[end[hit]], piece))
+
+    entering = np.zeros(level[-1] + 1, np.int64)
+    for _, to, _ in arcs:
+        entering[to + 1] += 1  # arcs of one length all end at different nodes
+    first = np.cumsum(entering)
+    source, used, free = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64), first[:-1].copy()
+    for start, to, piece in arcs:
+        source[free[to]], used[free[to]] = start, piece
+        free[to] += 1
+
+    weight, total = pieces.weights[used], np.zeros(level[-1])
+    depths = [(lo, hi, first[lo], first[hi]) for lo, hi in zip(level[1:-1].tolist(), level[2:].tolist(), strict=True)]
+    for lo, hi, a, b in depths:
+        total[lo:hi] = np.logaddexp.reduceat(total[source[a:b]] + weight[a:b], first[lo:hi] - a)
+    last = level[sizes] + np.arange(len(words))
+    score = np.empty(len(words))
+    score[order] = total[last]
     if counts is None:
         return score, np.zeros(0)
-    top = int(last[-1])
-    backward = _recursion(top - end, top - start, weight, last[word] - start, top + 1)[::-1]
-    uses = np.exp(forward[start] + weight + backward[end] - score[word]) * counts[word]
-    return score, np.bincount(piece, weights=uses, minlength=len(pieces.hashes))
+
+    # each node hands its expected visits on to the arcs that enter it
+    target = np.repeat(np.arange(level[-1]), entering[1:])
+    share = np.exp(total[source] + weight - total[target])
+    visits = np.zeros(level[-1])
+    visits[last] = counts[order]
+    for _, _, a, b in reversed(depths):
+        share[a:b] *= visits[target[a:b]]
+        visits[source[a:b]] += share[a:b]  # arcs that end at one depth all start at different nodes
+    return score, np.bincount(used, weights=share, minlength=len(pieces.hashes))
 
 
 def _count_words(languages: int):
@@ -215,7 +235,7 @@ def text_scores(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     counted = docs.select("text", language).mapInArrow(
         _count_words(len(trained)), "word long, spelling binary, seen long, " + ", ".join(f"{x} long" for x in trained)
     )
-    words = counted.groupBy("word").agg(F.min("spelling").alias("spelling"), *[F.sum(x).alias(x) for x in ("seen", *trained)])
+    words = counted.groupBy("word", "spelling").agg(*[F.sum(x).alias(x) for x in ("seen", *trained)])
     words = settled(words.withColumn("trained", sum((F.col(x) for x in trained), F.lit(0))), "words")
     known = F.count_if(F.col("trained") > 0)
     tokens, distinct, seen, *per_language = (x or 0 for x in words.agg(F.sum("trained"), known, F.sum("seen"), *map(F.sum, trained)).first())

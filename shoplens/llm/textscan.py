@@ -38,8 +38,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for every span, in time that does not depend on span length."""
+def prefix_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums from which `hashes_between` reads the hash of any span of codes."""
     n = len(codes)
     if len(_powers[0]) <= n:
         for i, base in enumerate((_BASE, _INVERSE)):
@@ -48,9 +48,18 @@ def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
             _powers[i] = np.cumprod(steps, dtype=np.uint64)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(codes * _powers[0][:n], out=sums[1:])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * _powers[1][start])
 
 
+def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of codes[start:end] for every span, in time that does not depend on span length."""
+    return hashes_between(prefix_sums(codes), start, end)
+
+
 class Texts:
     """The bytes of several documents, one after the other; bounds has each one's start, and the end."""
 

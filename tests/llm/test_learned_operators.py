@@ -1,8 +1,13 @@
 """The learned and rule-based operators on small texts made up for these tests."""
 
+import math
+from collections import Counter
+
+import numpy as np
 import pytest
 
-from shoplens.llm import host_reputation, soft_mixing, subword_classifier, template_decontamination
+from shoplens.llm import host_reputation, lattice_lm, soft_mixing, subword_classifier, template_decontamination
+from shoplens.llm.textscan import BYTE_CODES, span_hashes
 
 ITEM = "A train leaves town with 120 people and 45 km to go while Anna waits there with 120 flowers for them"
 
@@ -41,3 +46,30 @@ def test_learned_operators_without_rows_or_labels(spark, documents):
 def test_url_rules(spark, url, host, path, rule, verdict):
     pages = spark.createDataFrame([(1, url)], "page_id long, url string")
     assert host_reputation.judged_pages(pages).first()[1:5] == (host, path, rule, verdict)
+
+
+def segmentations(word, pieces):
+    """All ways to cut a word into pieces."""
+    if not word:
+        yield []
+    for i in range(1, len(word) + 1):
+        if word[:i] in pieces:
+            yield from ([word[:i], *rest] for rest in segmentations(word[i:], pieces))
+
+
+def test_word_scores_add_up_all_segmentations():
+    weights = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b"c": 0.05, b" a": 0.15, b"ab": 0.1, b"bc": 0.1, b"abc": 0.1, b" abca": 0.1}
+    hashed = {int(span_hashes(BYTE_CODES[np.frombuffer(p, np.uint8)], np.array([0]), np.array([len(p)]))[0]): p for p in weights}
+    order = sorted(hashed)
+    pieces = lattice_lm.Pieces(np.array(order, np.uint64), np.array([len(hashed[h]) for h in order]), np.log([weights[hashed[h]] for h in order]))
+    words, counts = [b"a", b"abcabc", b"cab", b"abca", b"bbbbbbb", b"cab"], np.array([1.0, 2, 3, 1, 1, 4])
+    score, uses = lattice_lm.word_scores(words, pieces, counts)
+    expected = Counter()
+    for word, count, got in zip(words, counts, score, strict=True):
+        ways = [(math.prod(weights[p] for p in cut), cut) for cut in segmentations(b" " + word, weights)]
+        total = sum(chance for chance, _ in ways)
+        assert got == pytest.approx(math.log(total))
+        for chance, cut in ways:
+            for piece in cut:
+                expected[piece] += count * chance / total
+    assert uses == pytest.approx([expected[hashed[h]] for h in order])
