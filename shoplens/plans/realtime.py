@@ -23,8 +23,8 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads_file_stream(spark, table_path(data_dir, "ads_log"))
 
 
-def run_ad_job(spark: SparkSession, data_dir: str) -> AdClickJob:
-    job = AdClickJob(new_work_dir(spark, "ad-click-stream"))
+def run_ad_job(spark: SparkSession, data_dir: str, **options) -> AdClickJob:
+    job = AdClickJob(new_work_dir(spark, "ad-click-stream"), **options)
     job.run_available(_topic(spark, data_dir))
     return job
 
@@ -111,6 +111,11 @@ def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ad_job(spark, data_dir).blacklist(spark).select("user_id").distinct()
 
 
+def ad_clicks_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks that the real-time job let through; each micro-batch reads the blacklist anew."""
+    return run_ad_job(spark, data_dir, keep_admitted=True).admitted(spark)
+
+
 def ad_counter_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both counters of the real-time job as key-value entries."""
     return run_ad_job(spark, data_dir).counter_entries(spark)

@@ -51,15 +51,22 @@ def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> Dat
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders on the table's file system whose paths match a glob pattern."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return [f.getPath().toString() for f in found or []]
+
+
 class CounterTable:
     """Running counts kept as per-epoch deltas plus periodic snapshots by day.
 
-    ``deltas`` holds what each epoch added (partition ``epoch``).  Every
-    ``compact_every`` epochs the totals so far are written to ``snapshots``
-    (partitions ``upto`` and ``day``), so a reader needs one snapshot, pruned
-    to the days it asks for, and at most ``compact_every`` recent deltas; it
-    never rescans the whole history.  Snapshots are rewritten whole by the
-    epoch that makes them, so a replayed epoch writes the same snapshot.
+    ``deltas`` holds what each epoch added, in one folder per period of
+    ``compact_every`` epochs.  The last epoch of a period writes the totals of
+    the days that the period touched to ``snapshots`` (partitions ``day`` and
+    ``upto``).  A reader needs each day's last snapshot and the deltas of the
+    current period, so neither listing nor reading grows with the history.
+    A replayed epoch writes the same snapshots again.
     """
 
     def __init__(self, root: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
@@ -81,64 +88,65 @@ class CounterTable:
         upto = (epoch // self.compact_every) * self.compact_every - 1
         return upto if upto >= 0 else None
 
+    def period_path(self, epoch: int) -> str:
+        return f"{self.deltas_path}/period={epoch // self.compact_every}"
+
     def write_delta(self, df: DataFrame, epoch: int) -> None:
-        write_epoch(df, self.deltas_path, epoch)
-
-    def _snapshot(self, spark: SparkSession, upto: int) -> DataFrame:
-        snap_schema = T.StructType(self.schema.fields + [T.StructField("upto", T.LongType())])
-        try:
-            table = (
-                spark.read.schema(snap_schema)
-                .option("basePath", self.snapshots_path)
-                .parquet(f"{self.snapshots_path}/upto={upto}")
-            )
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            return spark.createDataFrame([], snap_schema)
-        return table
-
-    def _totals(self, spark: SparkSession, upto: int | None, through: int, days: list[str] | None) -> DataFrame:
-        """Snapshot ``upto`` (if any) plus the deltas of epochs after it, through ``through``."""
-        deltas = read_table(spark, self.deltas_path, self.schema).where(F.col(EPOCH) <= through)
-        parts = []
-        if upto is not None:
-            deltas = deltas.where(F.col(EPOCH) > upto)
-            snapshot = self._snapshot(spark, upto)
-            if days is not None:
-                snapshot = snapshot.where(F.col("day").isin(days))
-            parts.append(snapshot.select(*self.keys, "click_count"))
+        write_epoch(df, self.period_path(epoch), epoch)
+
+    def _snapshot(self, spark: SparkSession, upto: int, days: list[str] | None) -> DataFrame:
+        """Each day's last totals written by epoch ``upto`` or before."""
+        names = ["*"] if days is None else [d or "__HIVE_DEFAULT_PARTITION__" for d in days]
+        last: dict[str, tuple[int, str]] = {}
+        for name in names:
+            for folder in _folders(spark, f"{self.snapshots_path}/day={name}/upto=*"):
+                day, _, written = folder.rpartition("/upto=")
+                if int(written) <= upto:
+                    last[day] = max(last.get(day, (-1, "")), (int(written), folder))
+        if not last:
+            return spark.createDataFrame([], self.schema)
+        folders = [folder for _, folder in last.values()]
+        return spark.read.schema(self.schema).option("basePath", self.snapshots_path).parquet(*folders)
+
+    def _totals(self, spark: SparkSession, epoch: int, through: int, days: list[str] | None) -> DataFrame:
+        """The snapshots that ``epoch`` finds plus the deltas of its period, through epoch ``through``."""
+        rows = read_table(spark, self.period_path(epoch), self.schema).where(F.col(EPOCH) <= through)
         if days is not None:
-            deltas = deltas.where(F.col("day").isin(days))
-        parts.append(deltas.select(*self.keys, "click_count"))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            rows = rows.where(F.coalesce("day", F.lit("")).isin([d or "" for d in days]))
+        rows = rows.select(*self.keys, "click_count")
+        upto = self.snapshot_before(epoch)
+        if upto is not None:
+            rows = rows.unionByName(self._snapshot(spark, upto, days).select(*self.keys, "click_count"))
         return rows.groupBy(*self.keys).agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
     def totals_before(self, spark: SparkSession, epoch: int, days: list[str] | None = None) -> DataFrame:
         """Totals per key over all epochs before ``epoch``, optionally only for ``days``."""
-        return self._totals(spark, self.snapshot_before(epoch), epoch - 1, days)
+        return self._totals(spark, epoch, epoch - 1, days)
 
     def totals_through(self, spark: SparkSession, epoch: int, days: list[str] | None = None) -> DataFrame:
         """Totals per key over all epochs up to and including ``epoch``."""
-        return self._totals(spark, self.snapshot_before(epoch), epoch, days)
+        return self._totals(spark, epoch, epoch, days)
 
     def maybe_compact(self, spark: SparkSession, epoch: int) -> None:
-        """At the last epoch of each period, write the totals through it as a snapshot."""
+        """At the last epoch of each period, write the totals of the days it touched as snapshots."""
         if (epoch + 1) % self.compact_every:
             return
-        totals = self._totals(spark, self.snapshot_before(epoch), epoch, None)
+        touched = read_table(spark, self.period_path(epoch), self.schema).select("day").distinct()
+        days = [r.day for r in touched.collect()]
         (
-            totals.withColumn("upto", F.lit(epoch).cast("bigint"))
+            self._totals(spark, epoch, epoch, days)
+            .withColumn("upto", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto", "day")
+            .partitionBy("day", "upto")
             .parquet(self.snapshots_path)
         )
 
     def totals(self, spark: SparkSession, last_epoch: int | None) -> DataFrame:
         """Totals over every epoch up to ``last_epoch`` (all of them when None)."""
         if last_epoch is None:
-            last_epoch = read_table(spark, self.deltas_path, self.schema).select(F.max(EPOCH)).first()[0]
-            if last_epoch is None:
+            written = [int(f.rpartition("=")[2]) for f in _folders(spark, f"{self.deltas_path}/period=*/{EPOCH}=*")]
+            if not written:
                 return spark.createDataFrame([], self.schema)
+            last_epoch = max(written)
         return self.totals_through(spark, last_epoch)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ads
 from shoplens.plans import loads, realtime, reports
-from shoplens.sources import tables
+from shoplens.sources import schemas, tables
 
 
 def test_offline_report_round_trip_and_replace(spark, sf001, tmp_path):
@@ -40,6 +40,21 @@ def test_action_load_replaces_dates(spark, data_root, tmp_path):
     assert sum(v[1] for v in first.values()) == late
 
 
+def test_corrected_file_clears_its_quarantine(spark, tmp_path):
+    out = str(tmp_path / uuid.uuid4().hex)
+
+    def load(name, page_id):  # one made-up action of a day, with the given page
+        row = {"date": "2024-06-03", "action_time": "2024-06-03 10:00:00", "page_id": page_id, "user_id": 1}
+        rows = [tuple(row.get(f.name) for f in schemas.USER_VISIT_ACTION), tuple((row | {"page_id": 1}).get(f.name) for f in schemas.USER_VISIT_ACTION)]
+        spark.createDataFrame(rows, schemas.USER_VISIT_ACTION).write.parquet(f"{out}/{name}")
+        return [tuple(r) for r in loads.load_actions(spark, f"{out}/{name}", f"{out}/tables").collect()]
+
+    assert load("raw", 0) == [("2024-06-03", 1, 0, 1)]
+    assert loads.quarantined(spark, f"{out}/tables").count() == 1
+    assert load("corrected", 2) == [("2024-06-03", 2, 0, 0)]
+    assert loads.quarantined(spark, f"{out}/tables").count() == 0
+
+
 def test_streaming_distinct_users_within_five_percent(spark, sf001):
     exact = {(r.day, r.ad_id): r.users for r in ads.ad_daily_unique_users(ads.ad_clicks_parsed(tables.ads_log(spark, sf001))).collect()}
     approx = {(r.day, r.ad_id): r.users for r in realtime.ad_daily_unique_users_approx(spark, sf001).collect()}

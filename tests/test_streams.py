@@ -10,9 +10,10 @@ from helpers import spark_rows
 from shoplens.operators import ads
 from shoplens.sources.schemas import ADS_LOG
 from shoplens.streaming import feeds
-from shoplens.streaming.ad_job import AdClickJob
+from shoplens.streaming.ad_job import AREA_COUNTS, AdClickJob
 from shoplens.streaming.ad_state_job import AdClickStateJob
 from shoplens.streaming.sources import ads_file_stream
+from shoplens.streaming.state import CounterTable
 
 DAY1, DAY2 = 1717200000000, 1717286400000
 BASE = dt.datetime(2024, 6, 1, 12, 0, 0)
@@ -200,3 +201,15 @@ def test_live_and_catch_up_jobs_agree_on_the_whole_feed(spark, sf001, workdir):
     for view in ("published", "blacklist", "counter_entries", "rejects"):
         assert spark_rows(getattr(live, view)(spark)) == spark_rows(getattr(catch_up, view)(spark))
     assert live.blacklist(spark).count() == 1
+
+
+def test_counter_reads_stay_flat_over_many_epochs(spark, workdir):
+    table = CounterTable(f"{workdir}/counts", AREA_COUNTS, ["day", "area", "city", "ad_id"], compact_every=4)
+    read = []
+    for epoch in range(24):
+        day = f"2024-06-{epoch // 8 + 1:02d}"
+        table.write_delta(spark.createDataFrame([(day, "a", "c", "1", 1)], AREA_COUNTS).coalesce(1), epoch)
+        table.maybe_compact(spark, epoch)
+        read.append(len(table.totals_before(spark, epoch, [day]).inputFiles()))
+    assert max(read[12:]) <= max(read[:12]) <= 5
+    assert {r.day: r.click_count for r in table.totals(spark, None).collect()} == {f"2024-06-0{d}": 8 for d in (1, 2, 3)}
