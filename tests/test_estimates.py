@@ -134,6 +134,30 @@ def test_recommendations_are_ten_catalogue_products(spark, sf001):
     assert unknown.count() == 0
 
 
+def test_candidates_hold_most_of_the_best_items(spark):
+    """Factors made up around eight tastes, with far more items than candidates, against scoring every pair."""
+    import numpy as np
+
+    from shoplens.operators import models
+
+    rng = np.random.default_rng(3)
+    tastes = rng.normal(0, 1, (8, 16))
+    users, items = (tastes[rng.integers(0, 8, n)] + rng.normal(0, 0.5, (n, 16)) for n in (400, 3000))
+    frame = lambda m: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>")
+    found = {(r.user, r.item) for r in models.best_of_candidates(frame(users), frame(items), 10, seed=1).collect()}
+    best = np.argsort(-(users @ items.T), axis=1)[:, :10]
+    assert len(found) == 4000
+    assert np.mean([(u, i) in found for u in range(400) for i in best[u].tolist()]) >= 0.9
+
+
+def test_ids_of_any_size_get_dense_numbers(spark):
+    from shoplens.operators import models
+
+    ids = spark.createDataFrame([(i % 50 * 2**56 - 2**62,) for i in range(200)], "user_id long")
+    rows = models.numbered(ids, "user").collect()
+    assert sorted(r.user for r in rows) == list(range(ids.distinct().count()))
+
+
 def test_segments_cover_known_users_with_interests(spark, sf001):
     seg = reports.user_category_segments(spark, sf001)
     assert seg.select("user_id").distinct().count() == seg.count()
