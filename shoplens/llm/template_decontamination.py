@@ -2,16 +2,16 @@
 
 Numbers, names and units are replaced with typed placeholders, and runs of five
 template words are looked up among those of the benchmark.  Where enough of an
-item turns up, the values behind its placeholders are lined up: in a question
-with new parameters each old value gives way to one new value throughout, and
-in a chance hit it does not.
+item turns up, the values behind its placeholders are lined up, for each
+occurrence on its own: in a question with new parameters each old value gives
+way to one new value throughout, and in a chance hit it does not.
 
 Everything here is made of DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tables import attach, settled
@@ -62,29 +62,59 @@ def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
-def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:
-    """pairs with the share of an item's values that one value of the document stands for."""
-    texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", raw_words(F.col("text")).alias("own"))
-    spots = found.join(pairs, ["doc_id", "item_id"]).select("doc_id", "item_id", "at", "item_at")
+def _places(words: Column) -> Column:
+    """The stretches of a document in which an alignment may be part of an occurrence of an item of so many words.
+
+    These are the alignment alone, two overlapping stretches as long as the item
+    for words put in or left out on the way, and the whole document.  Two whole
+    occurrences never share one of the first three.
+    """
+    place = lambda reach, part: F.struct(F.lit(reach).alias("reach"), part.cast("long").alias("part"))
+    shift = F.col("shift")
+    return F.array(place(0, shift), place(1, F.floor(shift / words)), place(2, F.floor(shift / words + 0.5)), place(3, F.lit(0)))
+
+
+def _values(lined: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """lined with a row for each placeholder covered: its old value and what the document has there."""
     slots = items.select("item_id", F.posexplode("words").alias("item_slot", "word"), "raw").where("word like '%<%>%'")
     slots = slots.select("item_id", "item_slot", F.get("raw", F.col("item_slot")).alias("old"))
-    # a placeholder is lined up by the windows that cover it
-    offset = F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1)))
-    spots = spots.withColumn("k", offset).select("doc_id", "item_id", (F.col("at") + F.col("k")).alias("slot"), (F.col("item_at") + F.col("k")).alias("item_slot")).distinct()
-    lined = spots.join(slots, ["item_id", "item_slot"]).groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "old", "slot")).alias("slots"))
-    values = texts.join(lined, "doc_id").select("doc_id", F.explode(F.transform("slots", lambda s: F.struct(s.item_id.alias("item_id"), s.old.alias("old"), F.get("own", s.slot).alias("new")))).alias("v"))
-    values = values.select("doc_id", "v.*").groupBy("doc_id", "item_id", "old").agg(F.count_distinct("new").alias("news"), F.max(F.col("old") != F.col("new")).alias("changed"))
-    return values.groupBy("doc_id", "item_id").agg((100 * F.avg((F.col("news") == 1).cast("int"))).alias("consistent"), F.max("changed").alias("changed"))
+    covered = F.array_distinct(F.flatten(F.transform("seen", lambda at: F.sequence(at, at + WINDOW - 1))))
+    spots = lined.withColumn("item_slot", F.explode(covered)).join(slots, ["item_id", "item_slot"])
+    fields = ["item_id", "item_windows", "shift", "held", "item_slot", "old"]
+    spots = spots.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("slots"))
+    texts = docs.join(lined.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", raw_words(F.col("text")).alias("own"))
+    value = lambda s: s.withField("new", F.get("own", s.item_slot + s["shift"]))
+    return texts.join(spots, "doc_id").select("doc_id", F.explode(F.transform("slots", value)).alias("v")).select("doc_id", "v.*")
+
+
+def _occurrences(pairs: DataFrame, docs: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, item_id, item_windows, place, windows, consistent, changed): where enough of an item's windows are."""
+    lined = found.join(pairs, ["doc_id", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
+    lined = lined.groupBy("doc_id", "item_id", "item_windows", "shift").agg(F.collect_set("item_at").alias("seen"))
+    lined = settled(lined.withColumn("held", F.size("seen")), "template-alignments")
+    place = F.explode(_places(F.col("item_windows") + WINDOW - 1))
+    key = ["doc_id", "item_id", "place"]
+    windows = lined.withColumn("place", place).select(*key, "item_windows", F.explode("seen").alias("item_at"))
+    windows = windows.groupBy(*key, "item_windows").agg(F.count_distinct("item_at").alias("windows"))
+    windows = windows.where(100 * F.col("windows") >= PERCENT * F.col("item_windows"))
+    # parallel clauses also match each other, but the true alignment holds more windows
+    best = F.rank().over(Window.partitionBy(*key, "item_slot").orderBy(F.desc("held")))
+    values = _values(lined, docs, items).withColumn("place", place).withColumn("best", best).where("best = 1")
+    values = values.groupBy(*key, "old").agg(F.count_distinct("new").alias("news"), F.max(F.col("old") != F.col("new")).alias("changed"))
+    values = values.groupBy(*key).agg((100 * F.avg((F.col("news") == 1).cast("int"))).alias("consistent"), F.max("changed").alias("changed"))
+    return windows.join(values, key, "left").fillna({"consistent": 100.0, "changed": False})
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows, item_windows, consistent, changed) for each item found in a document.
 
     An item is found if 80% of its distinct template windows are in the
-    document, and 80% of its placeholder values each stand for one value there;
-    changed tells that some value differs.  Items with fewer than five words
-    are too short to tell and are never found.  Null and empty texts, and rows
-    without an id, are in no pair; copies of a row or of an item count once.
+    document, and 80% of its placeholder values each stand for one value there.
+    Each occurrence is judged on its own, and one is enough; the figures are
+    those of the occurrence nearest to the item, and changed tells that some
+    value differs there.  Items with fewer than five words are too short to tell
+    and are never found.  Null and empty texts, and rows without an id, are in no
+    pair; copies of a row or of an item count once.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     items = benchmark.where("item_id is not null and text is not null").select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
@@ -93,10 +123,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = found.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("windows"))
     size = items.select("item_id", F.size(_windows(F.col("words"))).alias("item_windows"))
     pairs = held.join(size, "item_id").where(100 * F.col("windows") >= PERCENT * F.col("item_windows"))
-    pairs = settled(pairs, "template-pairs")
-    checked = pairs.join(_consistent(pairs.select("doc_id", "item_id"), docs, items, found), ["doc_id", "item_id"], "left")
-    return checked.where(F.coalesce("consistent", F.lit(100.0)) >= PERCENT).select(
-        "doc_id", "item_id", "windows", "item_windows", F.coalesce("consistent", F.lit(100.0)).alias("consistent"), F.coalesce("changed", F.lit(False)).alias("changed")
+    pairs = settled(pairs.select("doc_id", "item_id", "item_windows"), "template-pairs")
+    passed = _occurrences(pairs, docs, items, found).where(F.col("consistent") >= PERCENT)
+    nearest = F.max(F.struct(~F.col("changed"), "windows", "consistent", "item_windows", "changed")).alias("best")
+    return passed.groupBy("doc_id", "item_id").agg(nearest).select(
+        "doc_id", "item_id", "best.windows", "best.item_windows", "best.consistent", "best.changed"
     )
 
 

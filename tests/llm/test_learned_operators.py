@@ -23,6 +23,16 @@ def test_benchmark_items_with_new_values_are_found(spark, documents):
     assert 3 not in found
 
 
+def test_each_occurrence_of_a_benchmark_item_is_judged_on_its_own(spark, documents):
+    clauses = "Tom bought 3 apples for 2 dollars and Ann bought 4 apples for 5 dollars."
+    variants = [ITEM.replace("120", a).replace("45", b).replace("Anna", c) for a, b, c in [("77", "9", "Maria"), ("31", "8", "Paula")]]
+    longer = "While it rains in the old town on the hill by the sea, " + clauses.replace("dollars and", "dollars there and") + " They then walk home to eat them all with their old friends"
+    docs = documents([(1, f"So. {clauses} Yes."), (2, f"{variants[0]}. Or this. {variants[1]}."), (3, longer.replace(" there and", " and then at last"))])
+    items = spark.createDataFrame([(7, clauses), (8, ITEM), (9, longer)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in template_decontamination.contaminated(docs, items).collect()}
+    assert found.items() >= {(1, 7): False, (2, 8): True, (3, 9): False}.items()
+
+
 def test_learned_operators_without_rows_or_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     domains = spark.createDataFrame([], "doc_id long, domain string")
