@@ -18,50 +18,89 @@ from shoplens.llm.tables import attach, settled
 
 WINDOW = 5
 PERCENT = 80  # least share of an item's template windows, and of its values that stay consistent
+SHORT = 9  # items of fewer words have under five windows, so that a single lost one hides them
 INDEX_ROWS = 500_000  # windows of the benchmark that are broadcast at once: 12 MB
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|min|h|km/h|mph|lb|oz|ft|in|mi|usd|eur|percent|hours|minutes|seconds|days|years|meters|miles|dollars|euros"
 
-_GAP = r"[ \t\n\x0B\f\r]"
+_GAPS = r" \t\n\x0B\f\r"
+_GAP = f"[{_GAPS}]"
+
+
+def _split(text: Column) -> Column:
+    return F.split(F.trim(text, F.lit(" \t\n\x0b\f\r")), f"{_GAP}+")
 
 
 def template_words(text: Column) -> Column:
     """The text's words in lower case, with placeholders and without punctuation around them.
 
-    There are as many as in `raw_words`, and they stand in the same order.  A
-    capitalised word counts as a name unless it begins a sentence.
+    There are as many as in `raw_words`, and they stand in the same order.  Every
+    capitalised word counts as a name, also one that begins a sentence, so that
+    what stands before a passage does not change its template.
     """
-    text = F.regexp_replace(text, rf"(?<=[^.!?:|\s]{_GAP})\p{{Lu}}\p{{L}}+", "<name>")
+    text = F.regexp_replace(text, r"(?<!\p{L})\p{Lu}\p{L}+", "<name>")
     text = F.regexp_replace(text, r"\d+(?:[.,:]\d+)*", "<num>")
     text = F.regexp_replace(text, rf"(?i)(<num>{_GAP}?)(?:{UNITS})\b", "$1<unit>")
     text = F.regexp_replace(text, r"(?<=[\p{L}>])[.,;:!?\"')\]]+|[(\[\"']+(?=[\p{L}<])", "")
-    return F.split(F.trim(F.lower(text)), f"{_GAP}+")
+    return _split(F.lower(text))
 
 
 def raw_words(text: Column) -> Column:
-    return F.split(F.trim(text), f"{_GAP}+")
+    """The text's words in lower case, without punctuation around them."""
+    text = F.regexp_replace(text, rf"(?<=[^{_GAPS}])[.,;:!?\"')\]]+(?={_GAP}|$)|(?<![^{_GAPS}])[(\[\"']+(?=[\p{{L}}\p{{N}}])", "")
+    return _split(F.lower(text))
 
 
-def _windows(words: Column) -> Column:
-    """Hash of the five words from each position on."""
-    hashed = lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])
-    return F.slice(F.transform(words, hashed), 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(0)))
+def _windows(words: Column, size: int = WINDOW) -> Column:
+    """Hash of the five words, or of so many, from each position on."""
+    hashed = lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, size)])
+    return F.slice(F.transform(words, hashed), 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
 
 
-def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, at, item_at): equal template windows of documents and items."""
-    index = items.select("item_id", F.posexplode(_windows(F.col("words"))).alias("item_at", "window"))
+def _looked_up(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Pairs of rows with the same window."""
     index = settled(index, "benchmark-windows")
-    parts = -(-index.count() // INDEX_ROWS)
-    words = docs.select("doc_id", template_words(F.col("text")).alias("words"))
-    windows = words.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("at", "window"))
+    parts = max(-(-index.count() // INDEX_ROWS), 1)
     found = None
-    for part in range(max(parts, 1)):  # a larger benchmark is looked up in parts, each over all documents
-        some = index.where(F.pmod("window", F.lit(max(parts, 1))) == part)
-        hits = windows.join(F.broadcast(some), "window").select("doc_id", "item_id", "at", "item_at")
+    for part in range(parts):  # a larger benchmark is looked up in parts, each over all documents
+        some = index.where(F.pmod("window", F.lit(parts)) == part)
+        hits = windows.join(F.broadcast(some), "window").drop("window")
         found = hits if found is None else found.unionByName(hits)
     return found
 
 
+def _readings(text: Column) -> Column:
+    """Template words of an item as documents may have it: as it is, in lower case, or with capitals where sentences begin.
+
+    A unit at the start reads as one only after a number, so each form is read after a word and after a number.
+    """
+    begun = F.regexp_replace(text, rf"(^|[.!?:|{_GAPS}]{_GAP})\p{{L}}{{2,}}", "$1Name")
+    forms = [F.concat(F.lit(before), form) for form in (text, F.lower(text), begun) for before in ("x ", "1 ")]
+    return F.array(*[F.slice(template_words(form), 2, 10**9) for form in forms])
+
+
+def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, at, item_at): equal template windows of documents and items."""
+    text = F.regexp_replace("text", f"^{_GAP}+", "")
+    index = items.select("item_id", F.explode(_readings(text)).alias("words"))
+    index = index.select("item_id", F.posexplode(_windows(F.col("words"))).alias("item_at", "window")).distinct()
+    words = docs.select("doc_id", template_words(F.col("text")).alias("words"))
+    return _looked_up(words.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("at", "window")), index)
+
+
+def _short_copies(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id, item_windows): documents that hold all words of a short item in a row, if there are short items."""
+    size = F.size("raw")
+    short = items.where(size < SHORT).where("raw[0] != ''")
+    sizes = sorted(row[0] for row in short.select(size).distinct().collect())
+    if not sizes:
+        return None
+    whole = F.coalesce(*[F.when(size == n, F.get(_windows(F.col("raw"), n), F.lit(0))) for n in sizes])
+    index = short.select("item_id", F.greatest(size - WINDOW + 1, F.lit(0)).alias("item_windows"), whole.alias("window"))
+    runs = F.array_distinct(F.concat(*[_windows(F.col("raw"), n) for n in sizes]))
+    words = docs.select("doc_id", raw_words(F.col("text")).alias("raw"))
+    return _looked_up(words.select("doc_id", F.explode(runs).alias("window")), index)
+
+
 def _places(words: Column) -> Column:
     """The stretches of a document in which an alignment may be part of an occurrence of an item of so many words.
 
@@ -112,12 +151,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document, and 80% of its placeholder values each stand for one value there.
     Each occurrence is judged on its own, and one is enough; the figures are
     those of the occurrence nearest to the item, and changed tells that some
-    value differs there.  Items with fewer than five words are too short to tell
-    and are never found.  Null and empty texts, and rows without an id, are in no
-    pair; copies of a row or of an item count once.
+    value differs there.  An item with fewer than nine words is also found where all
+    its words stand in a row, whatever their case and punctuation; one with fewer
+    than five, even a single word, is found only so.  Null and empty texts, and
+    rows without an id, are in no pair; copies of a row or of an item count once.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
     items = settled(items.dropDuplicates(["item_id"]), "benchmark-items")
     found = settled(_found(docs, items), "template-hits")
     held = found.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("windows"))
@@ -125,6 +165,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = held.join(size, "item_id").where(100 * F.col("windows") >= PERCENT * F.col("item_windows"))
     pairs = settled(pairs.select("doc_id", "item_id", "item_windows"), "template-pairs")
     passed = _occurrences(pairs, docs, items, found).where(F.col("consistent") >= PERCENT)
+    copies = _short_copies(docs, items)
+    if copies is not None:
+        copies = copies.selectExpr("doc_id", "item_id", "item_windows", "item_windows as windows", "100D as consistent", "false as changed")
+        passed = passed.drop("place").unionByName(copies)
     nearest = F.max(F.struct(~F.col("changed"), "windows", "consistent", "item_windows", "changed")).alias("best")
     return passed.groupBy("doc_id", "item_id").agg(nearest).select(
         "doc_id", "item_id", "best.windows", "best.item_windows", "best.consistent", "best.changed"

@@ -33,6 +33,22 @@ def test_each_occurrence_of_a_benchmark_item_is_judged_on_its_own(spark, documen
     assert found.items() >= {(1, 7): False, (2, 8): True, (3, 9): False}.items()
 
 
+def test_benchmark_items_are_found_whatever_stands_before_them(spark, documents):
+    names = "Anna sells red apples at the market. Peter buys some of them with his last coins and goes home."
+    rows = [
+        names.replace("Anna", "Maria").replace("Peter", "Oscar"),
+        "Second heading\nWhat is the tallest mountain here? It is",
+        "Some words\nName the capital, then go on",
+        "What is the mountain? Name then the capital",
+        "On page 7 days go by while we wait here for rain",
+        names.lower(),
+    ]
+    texts = [names, "What is the tallest mountain here?", "\nName the capital.", " ", "days go by while we wait here for sun"]
+    items = spark.createDataFrame(list(enumerate(texts, 1)), "item_id long, text string")
+    found = template_decontamination.contaminated(documents(list(enumerate(rows, 1))), items).collect()
+    assert {(r.doc_id, r.item_id): r.changed for r in found} == {(1, 1): True, (2, 2): False, (3, 3): False, (5, 5): False, (6, 1): False}
+
+
 def test_learned_operators_without_rows_or_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     domains = spark.createDataFrame([], "doc_id long, domain string")
