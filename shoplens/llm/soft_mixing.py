@@ -10,6 +10,7 @@ steps, so nothing but these few numbers is carried from pass to pass.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from shoplens.llm.subword_classifier import sampled, train, with_posteriors
 from shoplens.llm.tables import attach, settled
 
 TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
-PASSES = 40
 CLOSE = 1e-4  # relative difference to a target at which passes end
+STUCK = 1e-4  # least part of the squared differences that a pass must take away for another to follow
 
 
 def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -53,14 +54,30 @@ def _expected(docs: DataFrame, classes: int, steps: list[np.ndarray]) -> np.ndar
     return out
 
 
+def _fitted(docs: DataFrame, mass: np.ndarray, goal: np.ndarray) -> tuple[list[np.ndarray], float]:
+    """Steps that bring the expected words from mass to goal, and the largest difference left, relative to the largest goal."""
+    steps: list[np.ndarray] = []
+    total, before = mass, np.inf
+    while True:
+        off = np.abs(total - goal).max() / max(goal.max(), 1.0)
+        squares = ((total - goal) ** 2 / np.maximum(mass, 1.0)).sum()  # what the passes make smaller each time
+        if off <= CLOSE or squares > (1 - STUCK) * before:
+            return steps, float(off)
+        before = squares
+        steps.append((total - goal) / np.maximum(mass, 1.0))
+        total = _expected(docs, len(mass), steps)
+
+
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """(doc_id, n_words, domain, membership, rate): how often to take each document, on average.
+    """(doc_id, n_words, domain, membership, rate, off_target): how often to take each document, on average.
 
     labelled has (doc_id, domain) of documents to learn from.  With these rates
     the expected words of each domain are its share of all words in docs.
     Shares are scaled to sum to one over the domains that labelled knows;
     domains without a share are aimed at zero, and if none has one, or nothing
-    is labelled, every rate stays 1.  Null and empty texts have no
+    is labelled, every rate stays 1.  Where the documents' memberships do not
+    allow the shares, the rates come as near as they can; off_target is the largest
+    difference left, relative to the largest target, and a warning tells of it.  Null and empty texts have no
     words and a rate like any text's; rows without doc_id get a rate too.
     """
     model = train(sampled(labelled, "domain", docs))
@@ -69,13 +86,9 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     mass = _expected(scored, classes, [])
     share = np.array([targets.get(c, 0.0) for c in model.classes])
     goal = share / share.sum() * mass.sum() if share.sum() else mass
-    steps: list[np.ndarray] = []
-    total = mass
-    for _ in range(PASSES):
-        if np.abs(total - goal).max() <= CLOSE * max(goal.max(), 1.0):
-            break
-        steps.append((total - goal) / np.maximum(mass, 1.0))
-        total = _expected(scored, classes, steps)
+    steps, off = _fitted(scored, mass, goal)
+    if off > CLOSE:
+        warnings.warn(f"sampling rates miss the target shares by up to {off:.2%} of the largest", stacklevel=2)
 
     def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,11 +96,11 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
             best = p.argmax(axis=1)
             names = pa.array(model.classes, pa.string()).take(pa.array(best))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), names, pa.array(p.max(axis=1)), pa.array(_rates(p, steps))],
-                names=["doc_id", "n_words", "domain", "membership", "rate"],
+                [batch.column(0), batch.column(1), names, pa.array(p.max(axis=1)), pa.array(_rates(p, steps)), pa.array(np.full(len(p), off))],
+                names=["doc_id", "n_words", "domain", "membership", "rate", "off_target"],
             )
 
-    return scored.mapInArrow(rates, "doc_id long, n_words long, domain string, membership double, rate double")
+    return scored.mapInArrow(rates, "doc_id long, n_words long, domain string, membership double, rate double, off_target double")
 
 
 def known_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -58,6 +60,20 @@ def test_learned_operators_without_rows_or_labels(spark, documents):
     assert subword_classifier.quality_scores(documents([]), labels).count() == 0
 
 
+@pytest.mark.parametrize("sure, reached", [(0.65, True), (0.5, False)])
+def test_sampling_rates_of_domains_that_are_hard_to_tell_apart(spark, monkeypatch, sure, reached):
+    scored = spark.createDataFrame([(1, 1000, [sure, 1 - sure]), (2, 1000, [1 - sure, sure])], "doc_id long, n_words long, posteriors array<double>")
+    monkeypatch.setattr(soft_mixing, "sampled", lambda *_: None)
+    monkeypatch.setattr(soft_mixing, "train", lambda *_: SimpleNamespace(classes=["de", "en"]))
+    monkeypatch.setattr(soft_mixing, "with_posteriors", lambda *_: scored)
+    with nullcontext() if reached else pytest.warns(UserWarning, match="miss the target"):
+        rows = soft_mixing.document_rates(scored, scored, {"de": 0.6, "en": 0.4}).collect()
+    rate = {r.doc_id: r.rate for r in rows}
+    share = (sure * rate[1] + (1 - sure) * rate[2]) / 2
+    assert share == pytest.approx(0.6 if reached else 0.5, abs=1e-4)
+    assert all((r.off_target < 1e-4) == reached for r in rows)
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
