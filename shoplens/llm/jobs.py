@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import (
     anchor_dedup,
+    collocations,
+    embedding_whitening,
     host_reputation,
     host_rules,
     lattice_lm,
+    license_scan,
     line_dedup,
     secret_automaton,
     signature_join,
@@ -58,3 +61,15 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_automaton.find_secrets(read(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return embedding_whitening.whitened(read(spark, data_dir, "embeddings"))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return license_scan.licences(read(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collocations.collocations(read(spark, data_dir, "documents"))
