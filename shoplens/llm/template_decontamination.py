@@ -4,7 +4,9 @@ Numbers, names and units are replaced with typed placeholders, and runs of five
 template words are looked up among those of the benchmark.  Where enough of an
 item turns up, the values behind its placeholders are lined up, for each
 occurrence on its own: in a question with new parameters each old value gives
-way to one new value throughout, and in a chance hit it does not.
+way to one new value throughout, and in a chance hit it does not.  Runs of
+nothing but placeholders are alike in all texts and not looked up; an item made
+mostly of them, such as a table of numbers, is looked up by its own values.
 
 Everything here is made of DataFrame expressions.
 """
@@ -78,17 +80,44 @@ def _readings(text: Column) -> Column:
     return F.array(*[F.slice(template_words(form), 2, 10**9) for form in forms])
 
 
-def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, at, item_at): equal template windows of documents and items."""
+def _solid() -> Column:
+    """For each window of an item's template words, whether some word in it is no placeholder."""
+    told = F.transform("words", lambda w: ~w.rlike(r"^\W*(?:<(?:num|name|unit)>\W*)+$"))
+    held = F.transform("words", lambda w, i: F.exists(F.slice(told, i + 1, WINDOW), lambda x: x))
+    return F.slice(held, 1, F.greatest(F.size("words") - WINDOW + 1, F.lit(0)))
+
+
+def _index(items: DataFrame) -> DataFrame:
+    """(item_id, window, item_at): the windows to look up; one that an item repeats has its first place only."""
+    windows = items.withColumn("solid", _solid()).select("item_id", F.posexplode(_windows(F.col("words"))).alias("item_at", "window"), "solid")
+    return windows.where(F.get("solid", F.col("item_at"))).groupBy("item_id", "window").agg(F.min("item_at").alias("item_at"))
+
+
+def _found(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, item_id, at, item_at), equal windows of documents and items, and (item_id, item_windows)."""
+    solid, all_windows = F.size(F.filter(_solid(), lambda x: x)), F.greatest(F.size("words") - WINDOW + 1, F.lit(0))
+    by_value = 100 * solid < PERCENT * all_windows
+    plain = items.where(by_value).select("item_id", F.col("raw").alias("words"))
+    items = items.where(~by_value)
     text = F.regexp_replace("text", f"^{_GAP}+", "")
-    index = items.select("item_id", F.explode(_readings(text)).alias("words"))
-    index = index.select("item_id", F.posexplode(_windows(F.col("words"))).alias("item_at", "window")).distinct()
-    words = docs.select("doc_id", template_words(F.col("text")).alias("words"))
-    return _looked_up(words.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("at", "window")), index)
+    sizes = _index(items)
+    lookups = [(template_words, _index(items.select("item_id", F.explode(_readings(text)).alias("words"))))]
+    if not plain.isEmpty():
+        sizes = sizes.unionByName(_index(plain))
+        lookups.append((raw_words, _index(plain)))
+    found = None
+    for words, index in lookups:
+        split = docs.select("doc_id", words(F.col("text")).alias("words"))
+        hits = _looked_up(split.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("at", "window")), index)
+        found = hits if found is None else found.unionByName(hits)
+    return found, sizes.groupBy("item_id").agg(F.count("*").alias("item_windows"))
 
 
 def _short_copies(docs: DataFrame, items: DataFrame) -> DataFrame | None:
-    """(doc_id, item_id, item_windows): documents that hold all words of a short item in a row, if there are short items."""
+    """(doc_id, item_id, item_windows): documents that hold all words of a short item in a row, if there are short items.
+
+    An item of fewer words than a window says too little for that, and must be all that the document has.
+    """
     size = F.size("raw")
     short = items.where(size < SHORT).where("raw[0] != ''")
     sizes = sorted(row[0] for row in short.select(size).distinct().collect())
@@ -96,7 +125,8 @@ def _short_copies(docs: DataFrame, items: DataFrame) -> DataFrame | None:
         return None
     whole = F.coalesce(*[F.when(size == n, F.get(_windows(F.col("raw"), n), F.lit(0))) for n in sizes])
     index = short.select("item_id", F.greatest(size - WINDOW + 1, F.lit(0)).alias("item_windows"), whole.alias("window"))
-    runs = F.array_distinct(F.concat(*[_windows(F.col("raw"), n) for n in sizes]))
+    alone = lambda n: F.lit(n >= WINDOW) | (size == n)
+    runs = F.array_distinct(F.concat(*[F.when(alone(n), _windows(F.col("raw"), n)).otherwise(F.array().cast("array<bigint>")) for n in sizes]))
     words = docs.select("doc_id", raw_words(F.col("text")).alias("raw"))
     return _looked_up(words.select("doc_id", F.explode(runs).alias("window")), index)
 
@@ -119,7 +149,7 @@ def _values(lined: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     slots = slots.select("item_id", "item_slot", F.get("raw", F.col("item_slot")).alias("old"))
     covered = F.array_distinct(F.flatten(F.transform("seen", lambda at: F.sequence(at, at + WINDOW - 1))))
     spots = lined.withColumn("item_slot", F.explode(covered)).join(slots, ["item_id", "item_slot"])
-    fields = ["item_id", "item_windows", "shift", "held", "item_slot", "old"]
+    fields = ["item_id", "item_words", "shift", "held", "item_slot", "old"]
     spots = spots.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("slots"))
     texts = docs.join(lined.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", raw_words(F.col("text")).alias("own"))
     value = lambda s: s.withField("new", F.get("own", s.item_slot + s["shift"]))
@@ -129,9 +159,9 @@ def _values(lined: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
 def _occurrences(pairs: DataFrame, docs: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:
     """(doc_id, item_id, item_windows, place, windows, consistent, changed): where enough of an item's windows are."""
     lined = found.join(pairs, ["doc_id", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    lined = lined.groupBy("doc_id", "item_id", "item_windows", "shift").agg(F.collect_set("item_at").alias("seen"))
+    lined = lined.groupBy("doc_id", "item_id", "item_windows", "item_words", "shift").agg(F.collect_set("item_at").alias("seen"))
     lined = settled(lined.withColumn("held", F.size("seen")), "template-alignments")
-    place = F.explode(_places(F.col("item_windows") + WINDOW - 1))
+    place = F.explode(_places(F.col("item_words")))
     key = ["doc_id", "item_id", "place"]
     windows = lined.withColumn("place", place).select(*key, "item_windows", F.explode("seen").alias("item_at"))
     windows = windows.groupBy(*key, "item_windows").agg(F.count_distinct("item_at").alias("windows"))
@@ -153,17 +183,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     those of the occurrence nearest to the item, and changed tells that some
     value differs there.  An item with fewer than nine words is also found where all
     its words stand in a row, whatever their case and punctuation; one with fewer
-    than five, even a single word, is found only so.  Null and empty texts, and
+    than five, such as `Yes`, is found only where the document has no other word.  Null and empty texts, and
     rows without an id, are in no pair; copies of a row or of an item count once.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
     items = settled(items.dropDuplicates(["item_id"]), "benchmark-items")
-    found = settled(_found(docs, items), "template-hits")
+    found, size = _found(docs, items)
+    found = settled(found, "template-hits")
     held = found.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("windows"))
-    size = items.select("item_id", F.size(_windows(F.col("words"))).alias("item_windows"))
+    size = size.join(items.select("item_id", F.size("words").alias("item_words")), "item_id")
     pairs = held.join(size, "item_id").where(100 * F.col("windows") >= PERCENT * F.col("item_windows"))
-    pairs = settled(pairs.select("doc_id", "item_id", "item_windows"), "template-pairs")
+    pairs = settled(pairs.select("doc_id", "item_id", "item_windows", "item_words"), "template-pairs")
     passed = _occurrences(pairs, docs, items, found).where(F.col("consistent") >= PERCENT)
     copies = _short_copies(docs, items)
     if copies is not None:

@@ -40,12 +40,12 @@ def test_benchmark_items_are_found_whatever_stands_before_them(spark, documents)
     rows = [
         names.replace("Anna", "Maria").replace("Peter", "Oscar"),
         "Second heading\nWhat is the tallest mountain here? It is",
-        "Some words\nName the capital, then go on",
-        "What is the mountain? Name then the capital",
+        "Some words\nName the capital of Peru, then go on",
+        "What is the mountain? Name then the capital of Peru",
         "On page 7 days go by while we wait here for rain",
         names.lower(),
     ]
-    texts = [names, "What is the tallest mountain here?", "\nName the capital.", " ", "days go by while we wait here for sun"]
+    texts = [names, "What is the tallest mountain here?", "\nName the capital of Peru.", " ", "days go by while we wait here for sun"]
     items = spark.createDataFrame(list(enumerate(texts, 1)), "item_id long, text string")
     found = template_decontamination.contaminated(documents(list(enumerate(rows, 1))), items).collect()
     assert {(r.doc_id, r.item_id): r.changed for r in found} == {(1, 1): True, (2, 2): False, (3, 3): False, (5, 5): False, (6, 1): False}
@@ -115,3 +115,145 @@ def test_word_scores_add_up_all_segmentations():
             for piece in cut:
                 expected[piece] += count * chance / total
     assert uses == pytest.approx([expected[hashed[h]] for h in order])
+
+
+def invented_reviews(rng, n):
+    """Made-up texts whose label shows in their words: 1 for prose about gardens, 0 for shouted offers."""
+    good = "the quiet garden grows slowly under old trees while rain falls and birds sing".split()
+    poor = "buy now cheap deal click win free bonus hurry offer limited cash prize".split()
+    rows = []
+    for i in range(n):
+        label = i % 3 > 0
+        words = rng.choice(good if label else poor, 30).tolist() + rng.choice(good + poor, 12).tolist()
+        rows.append((i, " ".join(words), int(label)))
+    return rows
+
+
+def test_quality_is_learned_for_documents_held_out(spark, documents):
+    rows = invented_reviews(np.random.default_rng(4), 300)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, quality int")
+    docs = documents([(i, t) for i, t, _ in rows] + [(1000, None), (1001, "")]).selectExpr("*", "'x' as label", "1 as quality")
+    got = {r.doc_id: r for r in subword_classifier.quality_scores(docs, labels).collect()}
+    apart = [(got[i].score, y) for i, _, y in rows if got[i].held_out]
+    assert len(apart) > 40
+    right = np.mean([a > b for a, x in apart for b, y in apart if x > y])
+    assert right > 0.95
+    assert 0.5 < got[1000].score == got[1001].score < 0.8
+    kept = {r.doc_id for r in subword_classifier.good_documents(docs, labels).collect()}
+    assert kept == {i for i, r in got.items() if r.predicted}
+
+
+def test_more_examples_than_the_sample(documents):
+    with pytest.raises(Exception, match="more than 3 examples"):
+        subword_classifier.train(documents([(i, "text") for i in range(4)]).selectExpr("doc_id as label", "text"), sample=3)
+
+
+def test_mixing_rates_learned_from_labelled_domains(spark, documents):
+    """Invented texts in two made-up languages, with a few texts in both."""
+    rng = np.random.default_rng(6)
+    words = {"en": ["the", "house", "which", "stands", "there"], "de": ["das", "haus", "welches", "dort", "steht"]}
+    rows = [(i, " ".join(rng.choice(words["en" if i % 4 else "de"], 40))) for i in range(200)]
+    rows += [(i, " ".join(rng.choice(words["en"] + words["de"], 40))) for i in range(200, 210)]
+    docs = documents([*rows, (300, None), (301, "")])
+    known = spark.createDataFrame([(i, "en" if i % 4 else "de") for i in range(150)], "doc_id long, domain string")
+    got = soft_mixing.document_rates(docs, known, {"en": 0.5, "de": 0.5}).collect()
+    assert len(got) == 212
+    assert max(r.off_target for r in got) < 1e-4
+    taken = Counter()
+    for r in got:
+        assert r.rate >= 0
+        taken[r.domain] += r.rate * r.n_words
+    assert taken["en"] == pytest.approx(taken["de"], rel=0.1)
+
+
+def test_mixing_passes_where_rates_reach_zero(spark):
+    rng = np.random.default_rng(8)
+    p = rng.dirichlet([0.2, 0.3, 0.4], 500)
+    words = rng.integers(0, 900, 500)
+    scored = spark.createDataFrame([(int(w), [float(c) for c in q]) for w, q in zip(words, p)], "n_words long, posteriors array<double>")
+    mass = words @ p
+    goal = np.array([0.9, 0.05, 0.05]) * mass.sum()
+    prices, off = soft_mixing._fitted(scored, mass, goal)
+    assert off < 1e-4
+    rate = soft_mixing._rates(p, prices)
+    assert (rate == 0).any() and (rate * words) @ p == pytest.approx(goal, rel=1e-2)
+
+
+def plain_reputations(hosts):
+    """Host rates and doubts from {host: (domain, suffix, pages, blocked)}, a level at a time."""
+    seen = Counter(), Counter()
+    for _, suffix, pages, blocked in hosts.values():
+        seen[0][suffix] += pages
+        seen[1][suffix] += blocked
+    rates = [seen[1][s] / n for s, n in seen[0].items() if n]
+    prior = {None: ((sum(rates) + 1) / (len(rates) + 2), len(rates) + 2)}
+    above = {s: None for _, s, *_ in hosts.values()}
+    for level, parent in ((1, above), (0, {d: s for d, s, *_ in hosts.values()}), (None, {h: x[0] for h, x in hosts.items()})):
+        groups = Counter(), Counter()
+        for host, x in hosts.items():
+            key = host if level is None else x[level]
+            groups[0][key] += x[2]
+            groups[1][key] += x[3]
+        off = spread = seen = 0
+        for key, above_key in parent.items():
+            m, n, b = prior[above_key][0], groups[0][key], groups[1][key]
+            off += (b - n * m) ** 2 - n * m * (1 - m)
+            spread += n * (n - 1) * m * (1 - m)
+            seen += n > 1
+        alike = (seen * min(max(off / spread, 1e-3), 0.5) + 0.5) / (seen + 1)
+        found = {}
+        for key, above_key in parent.items():
+            m, w = prior[above_key]
+            w = 1 / (alike / (1 - alike) + 1 / w)
+            found[key] = ((groups[1][key] + w * m) / (groups[0][key] + w), groups[0][key] + w)
+        prior = found
+    return {h: (m, math.sqrt(m * (1 - m) / (w + 1))) for h, (m, w) in prior.items()}
+
+
+def test_host_reputations(spark):
+    hosts = {
+        "good.example.com": ("example.com", "com", 50, 1),
+        "bad.example.com": ("example.com", "com", 50, 49),
+        "unseen.example.com": ("example.com", "com", 0, 0),
+        "a.shop.co.uk": ("shop.co.uk", "co.uk", 30, 30),
+        "b.shop.co.uk:8080": ("shop.co.uk", "co.uk", 0, 0),
+        "other.co.uk": ("other.co.uk", "co.uk", 4, 0),
+        "co.uk": ("co.uk", "uk", 0, 0),
+        "new.example.org": ("example.org", "org", 0, 0),
+        "10.0.0.1": ("10.0.0.1", "10.0.0.1", 3, 1),
+        "": ("", "", 0, 0),
+    }
+    outcomes = spark.createDataFrame([(h, x[2], x[3]) for h, x in hosts.items()], "host string, pages long, blocked long")
+    got = {r.host: (r.blocked_rate, r.doubt) for r in host_reputation.reputations(outcomes).collect()}
+    want = plain_reputations(hosts)
+    assert set(got) == set(want)
+    for host in want:
+        assert got[host] == pytest.approx(want[host]), host
+    surely_bad = {h for h, (rate, doubt) in got.items() if rate - host_reputation.SURE * doubt > host_reputation.MAX_BLOCKED}
+    assert surely_bad == {"bad.example.com", "a.shop.co.uk", "b.shop.co.uk:8080"}
+
+
+def test_pages_without_evidence_stay(spark):
+    """Invented URLs; repeated pages and pages without id are judged each."""
+    urls = [f"http://a{i % 3}.example.net/es/{i}" for i in range(60)] + ["http://x.example.org/1", "http://a1.example.net/de/", None]
+    pages = spark.createDataFrame([(i if i % 7 else None, u) for i, u in enumerate(urls)] + [(61, urls[61])], "page_id long, url string").selectExpr("*", "1 as host", "2 as rule")
+    verdicts = Counter((r.host.rpartition(".")[2], r.rule, r.verdict) for r in host_reputation.judged_pages(pages).collect())
+    assert verdicts == {("net", "net/es/", "block"): 60, ("org", None, "allow"): 1, ("net", None, "block"): 2, ("", None, "allow"): 1}
+    assert host_reputation.judged_pages(pages.limit(0)).count() == 0
+
+
+def test_short_answers_and_tables_of_numbers(spark, documents):
+    """Made-up items that many texts share by chance, and a table of numbers in a much longer one."""
+    rng = np.random.default_rng(9)
+    table = " ".join(map(str, rng.integers(0, 10**6, 200)))
+    others = " ".join(map(str, rng.integers(0, 10**6, 20_000)))
+    rows = [(1, "Yes, we said yes to that."), (2, "yes."), (3, others), (4, f"{others} {table} 5"), (5, "so la la la la la la la la la la la la " + "la " * 3000), (6, "It was 42 then")]
+    items = spark.createDataFrame([(1, "Yes"), (2, "42"), (3, table), (4, "la " * 100 + "and so it ends here with a song for us all" * 9)], "item_id long, text string")
+    docs = documents(rows).selectExpr("*", "1 as item_id", "2 as window", "3 as at")
+    found = template_decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(2, 1, False), (4, 3, False)}
+    assert {r.doc_id for r in template_decontamination.clean_documents(docs, items).collect()} == {1, 3, 5, 6}
+    clean = documents(rows).select("doc_id", "text")
+    hits, _ = template_decontamination._found(clean, items.select("item_id", "text", template_decontamination.template_words(items.text).alias("words"), template_decontamination.raw_words(items.text).alias("raw")))
+    assert hits.count() < 25_000
+    assert template_decontamination.contaminated(docs.limit(0), items).count() == template_decontamination.contaminated(docs, items.limit(0)).count() == 0
