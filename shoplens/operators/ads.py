@@ -14,7 +14,7 @@ ban, the ban batch follows from running counts over all parsed clicks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.adparse import CLICK_COLUMNS, clicks_of, logical_batch, rejects_of, with_reason
@@ -65,8 +65,52 @@ def top_ads_json(area_counts: DataFrame, n: int = 3) -> DataFrame:
     grouped = ranked.groupBy("day", "area").agg(
         F.array_sort(F.collect_list(F.struct("_rn", "ad_id", "click_count"))).alias("_top")
     )
-    top = F.to_json(F.transform("_top", lambda x: F.create_map(x["ad_id"], x["click_count"])))
-    return grouped.select("day", "area", top.alias("top_ads"))
+    return grouped.select("day", "area", _ranked_json("_top").alias("top_ads"))
+
+
+def _ranked_json(ranked: str) -> Column:
+    return F.to_json(F.transform(ranked, lambda x: F.create_map(x["ad_id"], x["click_count"])))
+
+
+def top_ads_by_batch(clicks_b: DataFrame, prior: DataFrame | None = None, n: int = 3) -> DataFrame:
+    """The top ads of each day and area after every logical batch that has clicks for them.
+
+    ``prior`` (day, area, ad_id, click_count) adds counts from before these
+    clicks.  Counts only grow, so an ad that is not among the ``n`` leading ones
+    of those a batch changes can't lead later without being clicked again.  Each
+    group thus holds ``n`` rows a batch at most: its size depends on how long
+    clicks for a day keep arriving, not on how many there are.
+    """
+    keys = ["day", "area", "ad_id"]
+    per_batch = clicks_b.groupBy(*keys, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
+    running = per_batch.select(*keys, "batch_id", so_far.alias("click_count"))
+    if prior is not None:
+        before = prior.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("click_count").alias("_before"))
+        running = running.join(before, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+        running = running.select(*keys, "batch_id", (F.col("click_count") + F.coalesce("_before", F.lit(0))).alias("click_count"))
+        touched = per_batch.select("day", "area").distinct()
+        running = running.unionByName(prior.join(touched, ["day", "area"], "left_semi").select(*keys, F.lit(None).cast("bigint").alias("batch_id"), "click_count"))
+    order = Window.partitionBy("day", "area", "batch_id").orderBy(F.col("click_count").desc(), F.col("ad_id").asc())
+    leading = running.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n).drop("_rn")
+
+    def follow(group):
+        """Go through the batches in order, the counts from before (without a batch) first."""
+        import pandas as pd
+
+        counts: dict[str, int] = {}
+        out = []
+        for batch, rows in group.sort_values("batch_id", na_position="first").groupby("batch_id", dropna=False, sort=False):
+            counts.update(zip(rows["ad_id"], rows["click_count"]))
+            best = sorted(counts.items(), key=lambda x: (-x[1], x[0].encode()))[:n]
+            counts = dict(best)
+            if not pd.isna(batch):
+                out.append((int(batch), rows["day"].iloc[0], rows["area"].iloc[0], [a for a, _ in best], [int(c) for _, c in best]))
+        return pd.DataFrame(out, columns=["batch_id", "day", "area", "ads", "counts"])
+
+    followed = leading.groupBy("day", "area").applyInPandas(follow, "batch_id long, day string, area string, ads array<string>, counts array<long>")
+    ranked = F.arrays_zip(F.col("ads").alias("ad_id"), F.col("counts").alias("click_count"))
+    return followed.withColumn("_top", ranked).select("batch_id", "day", "area", _ranked_json("_top").alias("top_ads"))
 
 
 def ad_area_top3(clicks: DataFrame, n: int = 3) -> DataFrame:
@@ -169,22 +213,25 @@ def ad_clicks_admitted(clicks_b: DataFrame, threshold: int = BAN_THRESHOLD) -> D
     return admit(clicks_b, ad_ban_batches(clicks_b, threshold)).select(*CLICK_COLUMNS)
 
 
+def _entries(user_counts: DataFrame, area_counts: DataFrame, *values: str) -> DataFrame:
+    users = user_counts.select(F.lit("user:day:adsclick").alias("hash_key"), F.concat_ws(":", "user_id", "day", "ad_id").alias("field"), *values)
+    areas = area_counts.select(F.lit("day:area:city:adsCount").alias("hash_key"), F.concat_ws(":", "day", "area", "city", "ad_id").alias("field"), *values)
+    return users.unionByName(areas)
+
+
 def counter_entries(user_counts: DataFrame, area_counts: DataFrame) -> DataFrame:
     """Key-value view of the two counters: hash key, ``:``-joined field and count.
 
     Fields that happen to collide (a part containing ``:``) add their counts.
     """
-    users = user_counts.select(
-        F.lit("user:day:adsclick").alias("hash_key"),
-        F.concat_ws(":", "user_id", "day", "ad_id").alias("field"),
-        F.col("click_count").alias("value"),
-    )
-    areas = area_counts.select(
-        F.lit("day:area:city:adsCount").alias("hash_key"),
-        F.concat_ws(":", "day", "area", "city", "ad_id").alias("field"),
-        F.col("click_count").alias("value"),
-    )
-    return users.unionByName(areas).groupBy("hash_key", "field").agg(F.sum("value").cast("bigint").alias("value"))
+    entries = _entries(user_counts, area_counts, "click_count")
+    return entries.groupBy("hash_key", "field").agg(F.sum("click_count").cast("bigint").alias("value"))
+
+
+def counter_snapshot(user_counts: DataFrame, area_counts: DataFrame) -> DataFrame:
+    """The entries of both counters, each with the last logical batch that added to it."""
+    entries = _entries(user_counts, area_counts, "click_count", "last_batch")
+    return entries.groupBy("hash_key", "field").agg(F.sum("click_count").cast("bigint").alias("value"), F.max("last_batch").alias("last_batch"))
 
 
 def ad_counter_entries(admitted: DataFrame) -> DataFrame:

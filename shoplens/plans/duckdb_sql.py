@@ -58,6 +58,10 @@ DUCKDB_SQL = {
     "ad_unmapped_locations": r.AD_UNMAPPED_LOCATIONS_SQL,
     "ad_batch_sizes": r.AD_BATCH_SIZES_SQL,
     "ad_click_bursts": r.AD_CLICK_BURSTS_SQL,
+    "ad_payment_attribution": r.AD_PAYMENT_ATTRIBUTION_SQL,
+    "search_click_through": r.SEARCH_CLICK_THROUGH_SQL,
+    "products_ordered_together": r.PRODUCTS_ORDERED_TOGETHER_SQL,
+    "unpaid_order_products": r.UNPAID_ORDER_PRODUCTS_SQL,
     "ingest_ads_log": r.INGEST_ADS_LOG_SQL,
     "ingest_visit_actions": r.INGEST_VISIT_ACTIONS_SQL,
 }

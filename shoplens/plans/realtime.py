@@ -108,12 +108,12 @@ def ad_click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that the real-time job has added to its blacklist."""
-    return run_ad_job(spark, data_dir).blacklist(spark).select("user_id").distinct()
+    return run_ad_job(spark, data_dir, outputs=()).blacklist(spark).select("user_id").distinct()
 
 
 def ad_clicks_admitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that the real-time job let through; each micro-batch reads the blacklist anew."""
-    return run_ad_job(spark, data_dir, keep_admitted=True).admitted(spark)
+    return run_ad_job(spark, data_dir, outputs=("admitted",)).admitted(spark)
 
 
 def ad_counter_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +122,12 @@ def ad_counter_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_area_top3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ads per day and area over all clicks, from the running counter of clicks per city."""
-    return ads.top_ads_json(ads.ad_area_daily_counts(ad_area_city_daily_counts(spark, data_dir)))
+    """Top ads per day and area over all clicks, republished wherever a batch changes them."""
+    root = new_work_dir(spark, "ad-area-top3")
+    feeds.run_to_end(feeds.publish_stream(_topic(spark, data_dir), root))
+    return feeds.published_ads(spark, root)
+
+
+def ad_click_stream_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the real-time job publishes in each 5-second batch."""
+    return run_ad_job(spark, data_dir, outputs=("publications",)).publications(spark)

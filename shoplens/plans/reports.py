@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import ads, areas, categories, cohort, pages, quality, searches, sessions, sketches, users
+from shoplens.operators import ads, areas, attribution, baskets, categories, cohort, pages, quality, searches, sessions, sketches, users
 from shoplens.operators.cohort import ReportParams
 from shoplens.sources import tables
 
@@ -22,8 +22,6 @@ STANDARD_PARAMS = ReportParams(
     target_page_flow=(1, 2, 3, 4, 5, 6, 7),
 )
 
-# The parameter set used for the fully filtered cohort report.
-FILTERED_CONDITION_ID = 103
 # The parameter set the offline report runs with.
 REPORT_CONDITION_ID = 101
 
@@ -37,14 +35,31 @@ def cohort_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_actions_full_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    params = cohort.load_params(tables.task_conditions(spark, data_dir), FILTERED_CONDITION_ID)
-    return cohort.cohort_actions_filtered(tables.actions(spark, data_dir), tables.users(spark, data_dir), params)
+    sets = tables.task_conditions(spark, data_dir)
+    return cohort.cohort_actions_by_condition(tables.actions(spark, data_dir), tables.users(spark, data_dir), sets)
 
 
 def condition_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.condition_params(tables.task_conditions(spark, data_dir))
 
 
+def ad_payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    clicks = ads.ad_clicks_parsed(tables.ads_log(spark, data_dir))
+    return attribution.ad_payment_attribution(clicks, tables.actions(spark, data_dir))
+
+
+def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return searches.search_click_through(tables.actions(spark, data_dir))
+
+
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_ordered_together(tables.actions(spark, data_dir))
+
+
+def unpaid_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.unpaid_order_products(tables.actions(spark, data_dir))
+
+
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_action_counts(_cohort(spark, data_dir))
 
@@ -635,3 +650,38 @@ SELECT date, count(*) FILTER (WHERE ok) AS rows_loaded,
     count(*) FILTER (WHERE ok AND substr(action_time, 1, 10) <> date) AS rows_late,
     count(*) FILTER (WHERE NOT ok) AS rows_rejected
 FROM v GROUP BY date HAVING count(*) FILTER (WHERE ok) > 0"""
+
+
+_ORDERED_IDS = "list_filter(list_transform(string_split({ids}, ','), lambda t: trim(t)), lambda t: t <> '')"
+PRODUCTS_ORDERED_TOGETHER_SQL = f"""WITH o AS (
+    SELECT row_number() OVER () AS id, list_distinct({_ORDERED_IDS.format(ids='order_product_ids')}) AS ps
+    FROM (SELECT DISTINCT * FROM user_visit_action WHERE order_product_ids IS NOT NULL)),
+p AS (SELECT id, unnest(ps) AS product FROM o),
+n AS (SELECT product, count(*) AS n FROM p GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders_both, any_value(na.n) AS orders_a, any_value(nb.n) AS orders_b,
+    count(*) * (SELECT count(*) FROM o WHERE len(ps) > 0)::DOUBLE / (any_value(na.n) * any_value(nb.n)) AS lift
+FROM p a JOIN p b ON a.id = b.id AND a.product < b.product
+JOIN n na ON na.product = a.product JOIN n nb ON nb.product = b.product GROUP BY a.product, b.product"""
+UNPAID_ORDER_PRODUCTS_SQL = f"""WITH o AS (SELECT session_id, unnest({_ORDERED_IDS.format(ids='order_product_ids')}) AS product_id, action_time FROM user_visit_action),
+p AS (SELECT session_id, unnest({_ORDERED_IDS.format(ids='pay_product_ids')}) AS product_id, action_time FROM user_visit_action),
+f AS (SELECT session_id, product_id, min(action_time) AS first FROM o GROUP BY ALL),
+s AS (SELECT *, EXISTS (SELECT 1 FROM p WHERE p.session_id = f.session_id AND p.product_id = f.product_id AND p.action_time >= f.first) AS paid FROM f)
+SELECT product_id, count(*) AS ordered_sessions, count(*) FILTER (WHERE paid) AS paid_sessions,
+    (count(*) - count(*) FILTER (WHERE paid)) / count(*) AS unpaid_rate
+FROM s GROUP BY product_id"""
+_TIME = "try_strptime(action_time, '%Y-%m-%d %H:%M:%S')"
+SEARCH_CLICK_THROUGH_SQL = f"""WITH {_KEYWORDS},
+s AS (SELECT DISTINCT *, {_TIME} AS t FROM kw),
+c AS (SELECT session_id, {_TIME} AS t FROM user_visit_action WHERE click_product_id <> -1),
+a AS (SELECT keyword, EXISTS (SELECT 1 FROM c WHERE c.session_id = s.session_id AND c.t >= s.t AND c.t <= s.t + INTERVAL 60 SECOND) AS answered FROM s)
+SELECT keyword, count(*) AS searches, count(*) FILTER (WHERE answered) AS answered, count(*) FILTER (WHERE answered) / count(*) AS click_rate
+FROM a GROUP BY keyword"""
+AD_PAYMENT_ATTRIBUTION_SQL = f"""WITH {_PARSED},
+p AS (SELECT row_number() OVER () AS id, CAST(user_id AS VARCHAR) AS user_id, {_TIME} AS t
+    FROM (SELECT DISTINCT * FROM user_visit_action WHERE {_KIND} = 'pay')),
+m AS (SELECT p.id, arg_max(c.ad_id, (c.ts, c.log_offset)) AS ad_id FROM p JOIN clicks c
+    ON c.user_id = p.user_id AND c.ts <= p.t AND c.ts >= p.t - INTERVAL 7 DAY GROUP BY p.id),
+credit AS (SELECT m.ad_id, count(*) AS payments, count(DISTINCT p.user_id) AS buyers FROM p LEFT JOIN m ON m.id = p.id GROUP BY m.ad_id),
+ads AS (SELECT ad_id, count(*) AS clicks FROM clicks GROUP BY ad_id)
+SELECT coalesce(ads.ad_id, credit.ad_id) AS ad_id, coalesce(clicks, 0) AS clicks, coalesce(payments, 0) AS payments, coalesce(buyers, 0) AS buyers
+FROM ads FULL JOIN credit ON ads.ad_id = credit.ad_id"""

@@ -27,7 +27,7 @@ from shoplens.functions.adparse import clicks_of, logical_batch, rejects_of, wit
 from shoplens.operators import ads
 from shoplens.sources.sinks import run_together
 from shoplens.streaming import state
-from shoplens.streaming.ad_job import BLACKLIST, REJECTS, USER_COUNTS, AdClickJob
+from shoplens.streaming.ad_job import BLACKLIST, LAST_BATCH, REJECTS, USER_COUNTS, AdClickJob
 
 DECISIONS = T.StructType(
     [
@@ -40,6 +40,7 @@ DECISIONS = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("ban_batch", T.LongType()),
         T.StructField("max_count", T.LongType()),
+        LAST_BATCH,
     ]
 )
 REJECT_FIELDS = [f for f in REJECTS.fields]
@@ -88,15 +89,15 @@ def decide_user(threshold: int):
                 max_count = int(max([reached, *totals.values()]))
                 out.append({"kind": "ban", "user_id": user, "ban_batch": limit, "max_count": max_count})
         admitted = pdf if limit is None else pdf[pdf["batch_id"] <= limit]
-        for (d, a), n in admitted.groupby(["day", "ad_id"]).size().items():
-            totals[(d, a)] = totals.get((d, a), 0) + int(n)
-            out.append({"kind": "user", "user_id": user, "day": d, "ad_id": a, "n": totals[(d, a)]})
-        for (d, area, city, a), n in admitted.groupby(["day", "area", "city", "ad_id"]).size().items():
-            out.append({"kind": "area", "day": d, "area": area, "city": city, "ad_id": a, "n": int(n)})
+        for (d, a), batches in admitted.groupby(["day", "ad_id"])["batch_id"]:
+            totals[(d, a)] = totals.get((d, a), 0) + len(batches)
+            out.append({"kind": "user", "user_id": user, "day": d, "ad_id": a, "n": totals[(d, a)], "last_batch": int(batches.max())})
+        for (d, area, city, a), batches in admitted.groupby(["day", "area", "city", "ad_id"])["batch_id"]:
+            out.append({"kind": "area", "day": d, "area": area, "city": city, "ad_id": a, "n": len(batches), "last_batch": int(batches.max())})
         keys = list(totals)
         group_state.update(([k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys], limit))
         frame = pd.DataFrame(out, columns=COLUMNS)
-        for col in ("n", "ban_batch", "max_count"):
+        for col in ("n", "ban_batch", "max_count", "last_batch"):
             frame[col] = frame[col].astype("Int64")
         yield frame
 
@@ -139,14 +140,14 @@ class AdClickStateJob(AdClickJob):
                     batch.where(kind == "ban").select(*BLACKLIST.fieldNames()), self.path("blacklist"), epoch
                 ),
                 lambda: state.write_epoch(
-                    batch.where(kind == "user").select("user_id", "day", "ad_id", F.col("n").alias("click_count")),
+                    batch.where(kind == "user").select("user_id", "day", "ad_id", F.col("n").alias("click_count"), "last_batch"),
                     self.path("user_totals"),
                     epoch,
                 ),
                 lambda: self.area_counter.write_delta(
                     batch.where(kind == "area")
                     .groupBy("day", "area", "city", "ad_id")
-                    .agg(F.sum("n").cast("bigint").alias("click_count")),
+                    .agg(F.sum("n").cast("bigint").alias("click_count"), F.max("last_batch").alias("last_batch")),
                     epoch,
                 ),
             )
@@ -175,7 +176,7 @@ class AdClickStateJob(AdClickJob):
             writer = writer.queryName(query_name)
         return writer.start()
 
-    def user_counts(self, spark: SparkSession) -> DataFrame:
+    def user_totals(self, spark: SparkSession) -> DataFrame:
         """Current totals per user, day and ad: the latest value each key was given."""
-        table = state.read_table(spark, self.path("user_totals"), USER_COUNTS)
-        return state.latest_per_key(table, ["user_id", "day", "ad_id"], ["click_count"])
+        table = state.read_table(spark, self.path("user_totals"), T.StructType([*USER_COUNTS.fields, LAST_BATCH]))
+        return state.latest_per_key(table, ["user_id", "day", "ad_id"], ["click_count", "last_batch"])

@@ -20,25 +20,34 @@ def with_epoch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Replace the rows this epoch wrote before (if any) with ``df``."""
+def write_epoch(df: DataFrame, path: str, epoch: int, *folders: str) -> None:
+    """Replace the rows this epoch wrote before (if any) with ``df``; ``folders`` are columns to split the table by first."""
     (
         df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
+        .partitionBy(*folders, EPOCH)
         .parquet(path)
     )
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table's rows of all epochs; a table no epoch has written yet reads as empty.
+    """The table's rows of all epochs; a table no epoch has written yet reads as empty."""
+    return _read(spark, path, schema, [f"{path}/{EPOCH}=*"])
 
-    Only ``epoch=*`` folders are listed: an epoch that wrote no rows may leave
+
+def read_folders(spark: SparkSession, path: str, schema: T.StructType, names: list[str]) -> DataFrame:
+    """The rows of all epochs in some folders of a table that is split by more than the epoch."""
+    found = [f"{path}/{name}/{EPOCH}=*" for name in names if _folders(spark, f"{path}/{name}/{EPOCH}=*")]
+    return _read(spark, path, schema, found) if found else spark.createDataFrame([], with_epoch(schema))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """Only ``epoch=*`` folders are listed: an epoch that wrote no rows may leave
     a schema-only file at the table root, which belongs to no epoch.
     """
     try:
-        return spark.read.schema(with_epoch(schema)).option("basePath", path).parquet(f"{path}/{EPOCH}=*")
+        return spark.read.schema(with_epoch(schema)).option("basePath", path).parquet(*folders)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -51,6 +60,11 @@ def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> Dat
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def of_groups(rows: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose group has some row in ``changed``."""
+    return rows.join(changed.select(*keys).distinct(), keys, "left_semi")
+
+
 def _folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders on the table's file system whose paths match a glob pattern."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -67,6 +81,11 @@ class CounterTable:
     ``upto``).  A reader needs each day's last snapshot and the deltas of the
     current period, so neither listing nor reading grows with the history.
     A replayed epoch writes the same snapshots again.
+
+    Folding never changes what a reader gets: a snapshot is used only from the
+    first epoch after the one that wrote it, and the deltas folded into it are
+    no longer read from then on.  ``last_batch``, if the schema has it, keeps
+    each key's largest value.
     """
 
     def __init__(self, root: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
@@ -74,6 +93,7 @@ class CounterTable:
         self.schema = schema
         self.keys = keys
         self.compact_every = compact_every
+        self.values = {name: total for name, total in (("click_count", F.sum), ("last_batch", F.max)) if name in schema.fieldNames()}
 
     @property
     def deltas_path(self) -> str:
@@ -113,11 +133,11 @@ class CounterTable:
         rows = read_table(spark, self.period_path(epoch), self.schema).where(F.col(EPOCH) <= through)
         if days is not None:
             rows = rows.where(F.coalesce("day", F.lit("")).isin([d or "" for d in days]))
-        rows = rows.select(*self.keys, "click_count")
+        rows = rows.select(*self.keys, *self.values)
         upto = self.snapshot_before(epoch)
         if upto is not None:
-            rows = rows.unionByName(self._snapshot(spark, upto, days).select(*self.keys, "click_count"))
-        return rows.groupBy(*self.keys).agg(F.sum("click_count").cast("bigint").alias("click_count"))
+            rows = rows.unionByName(self._snapshot(spark, upto, days).select(*self.keys, *self.values))
+        return rows.groupBy(*self.keys).agg(*[total(name).cast("bigint").alias(name) for name, total in self.values.items()])
 
     def totals_before(self, spark: SparkSession, epoch: int, days: list[str] | None = None) -> DataFrame:
         """Totals per key over all epochs before ``epoch``, optionally only for ``days``."""

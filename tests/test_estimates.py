@@ -97,15 +97,6 @@ def test_condition_params_follow_the_checks(spark, sf001):
     assert got[110].reason == "bad_json" and got[111].reason == "bad_json"
 
 
-def test_full_filters_match_sql(spark, sf001):
-    sql = """SELECT v.* FROM user_visit_action v
-    WHERE v.user_id IN (SELECT user_id FROM user_info WHERE professional IN ('student', 'teacher') AND gender = 'female')"""
-    got = reports.cohort_actions_full_filters(spark, sf001)
-    from helpers import spark_rows
-
-    assert spark_rows(got) == duck_rows(sf001, sql)
-
-
 def test_propensity_beats_chance_on_held_out_sessions(spark, acts, sf001):
     scored = models.session_purchase_propensity(acts, tables.users(spark, sf001))
     assert scored.count() == acts.select("session_id").distinct().count()

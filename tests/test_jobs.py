@@ -34,8 +34,7 @@ def test_action_load_replaces_dates(spark, data_root, tmp_path):
     assert first == again
     total = tables.actions(spark, f"{data_root}/odd").count()
     assert sum(v[0] + v[2] for v in first.values()) <= total
-    loaded = spark.read.parquet(f"{out}/user_visit_action").count()
-    assert loaded == sum(v[0] for v in first.values())
+    assert loads.loaded(spark, out).count() == sum(v[0] for v in first.values())
     late = tables.actions(spark, f"{data_root}/odd").where(F.substring("action_time", 1, 10) != F.col("date")).count()
     assert sum(v[1] for v in first.values()) == late
 
@@ -53,6 +52,17 @@ def test_corrected_file_clears_its_quarantine(spark, tmp_path):
     assert loads.quarantined(spark, f"{out}/tables").count() == 1
     assert load("corrected", 2) == [("2024-06-03", 2, 0, 0)]
     assert loads.quarantined(spark, f"{out}/tables").count() == 0
+    assert loads.loaded(spark, f"{out}/tables").count() == 2
+
+
+def test_corrected_file_without_valid_rows_empties_its_date(spark, tmp_path):
+    out = str(tmp_path / uuid.uuid4().hex)
+    made_up = {"action_time": "2024-06-03 10:00:00", "user_id": 1}
+    for name, pages in (("raw", (1, 1)), ("corrected", (0, 1))):  # of the first day, the correction leaves no valid row
+        rows = [made_up | {"date": d, "page_id": p} for d, p in zip(("2024-06-03", "2024-06-04"), pages)]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schemas.USER_VISIT_ACTION) for r in rows], schemas.USER_VISIT_ACTION).write.parquet(f"{out}/{name}")
+        loads.load_actions(spark, f"{out}/{name}", f"{out}/tables")
+    assert [r.date for r in loads.loaded(spark, f"{out}/tables").collect()] == ["2024-06-04"]
 
 
 def test_streaming_distinct_users_within_five_percent(spark, sf001):

@@ -8,6 +8,7 @@ import pytest
 
 from helpers import spark_rows
 from shoplens.operators import ads
+from shoplens.sources import tables
 from shoplens.sources.schemas import ADS_LOG
 from shoplens.streaming import feeds
 from shoplens.streaming.ad_job import AREA_COUNTS, AdClickJob
@@ -213,3 +214,72 @@ def test_counter_reads_stay_flat_over_many_epochs(spark, workdir):
         read.append(len(table.totals_before(spark, epoch, [day]).inputFiles()))
     assert max(read[12:]) <= max(read[:12]) <= 5
     assert {r.day: r.click_count for r in table.totals(spark, None).collect()} == {f"2024-06-0{d}": 8 for d in (1, 2, 3)}
+
+
+def plain_publications(admitted, n=3):
+    """(batch, day, area, top ads) after each batch, from all its admitted clicks counted one at a time."""
+    counts, out = {}, {}
+    rows = sorted(admitted, key=lambda r: r.batch_id)
+    for batch in dict.fromkeys(r.batch_id for r in rows):
+        touched = set()
+        for r in (r for r in rows if r.batch_id == batch):
+            ads_of = counts.setdefault((r.day, r.area), {})
+            ads_of[r.ad_id] = ads_of.get(r.ad_id, 0) + 1
+            touched.add((r.day, r.area))
+        for key in touched:
+            best = sorted(counts[key].items(), key=lambda x: (-x[1], x[0]))[:n]
+            out[(batch, *key)] = "[" + ",".join(f'{{"{a}":{c}}}' for a, c in best) + "]"
+    return out
+
+
+@pytest.mark.parametrize("per_trigger", [1, 2, 10])
+def test_every_batch_publishes_what_it_changed(spark, workdir, per_trigger):
+    feed = f"{workdir}/feed"
+    write_feed(spark, feed, [*feed_batches(), [f"{DAY1},N,A,u4,2"] * 3, [f"{DAY2},N,A,u4,{i}" for i in (3, 4, 4, 5)]])
+    job = AdClickJob(f"{workdir}/job", threshold=3, outputs=("publications",), compact_every=2)
+    run(job, spark, feed, per_trigger)
+    recs = spark.read.schema(ADS_LOG).parquet(feed)
+    clicks = ads.clicks_with_batch(recs)
+    want = plain_publications(ads.admit(clicks, ads.ad_ban_batches(clicks, 3)).collect())
+    got = {(r.batch_id, r.day, r.area): r.top_ads for r in job.publications(spark).collect()}
+    assert got == want
+    _drop_last_commit(job)
+    run(job, spark, feed, per_trigger)
+    assert {(r.batch_id, r.day, r.area): r.top_ads for r in job.publications(spark).collect()} == want
+
+
+def test_publications_of_the_whole_feed(spark, data_root):
+    clicks = ads.clicks_with_batch(tables.ads_log(spark, f"{data_root}/sf0.001")).where("day is not null")
+    admitted = ads.admit(clicks, ads.ad_ban_batches(clicks, 20))
+    got = {(r.batch_id, r.day, r.area): r.top_ads for r in ads.top_ads_by_batch(admitted).collect()}
+    assert got == plain_publications(admitted.collect())
+
+
+@pytest.mark.parametrize("job_cls, compact_every", [(AdClickJob, 1), (AdClickJob, 2), (AdClickJob, 50), (AdClickStateJob, 2)])
+def test_folded_counters_know_their_last_batch(spark, workdir, job_cls, compact_every):
+    feed = f"{workdir}/feed"
+    write_feed(spark, feed, feed_batches())
+    job = job_cls(f"{workdir}/job", threshold=3, compact_every=compact_every)
+    run(job, spark, feed)
+    got = job.counter_snapshot(spark)
+    assert spark_rows(got.drop("last_batch")) == spark_rows(job.counter_entries(spark))
+    batch = int(BASE.replace(tzinfo=dt.timezone.utc).timestamp()) // 5
+    last = {r.field: r.last_batch - batch for r in got.collect()}
+    assert last["u1:2024-06-01:1"] == 1 and last["u2:2024-06-01:2"] == 0 and last["2024-06-01:S:C:7"] == 2
+
+
+@pytest.mark.parametrize("per_trigger", [1, 10])
+def test_top_ads_of_all_clicks_are_republished(spark, workdir, per_trigger):
+    feed, root = f"{workdir}/feed", f"{workdir}/top"
+    write_feed(spark, feed, feed_batches())
+    feeds.run_to_end(feeds.publish_stream(ads_file_stream(spark, feed, per_trigger), root))
+    clicks = ads.ad_clicks_parsed(spark.read.schema(ADS_LOG).parquet(feed))
+    assert spark_rows(feeds.published_ads(spark, root)) == spark_rows(ads.ad_area_top3(clicks))
+
+
+def test_late_copies_open_only_their_hour(spark, workdir):
+    lines = [[f"{DAY1 + h * 3_600_000},N,A,u1,1" for h in range(5)], [f"{DAY1},N,A,u1,1", "999999999999999999,N,A,u1,1"], ["999999999999999999,N,A,u1,1"]]
+    feed, root = f"{workdir}/feed", f"{workdir}/dedup"
+    write_feed(spark, feed, lines)
+    feeds.run_to_end(feeds.dedup_stream(ads_file_stream(spark, feed, 1), root))
+    assert sorted(r.log_offset for r in feeds.deduplicated(spark, root).collect()) == [0, 1, 2, 3, 4, 6]
