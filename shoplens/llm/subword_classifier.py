@@ -3,8 +3,8 @@
 Every word and every run of 3 and 4 bytes inside a word (or at its edge) has a
 learned vector, found by hashing.  A document is the mean of its vectors, and a
 softmax layer on top gives class probabilities.  A bounded sample of labelled
-texts is turned into hashed counts on the cluster and trained on with numpy.
-For scoring, vectors and output layer fold into one small table of class scores
+texts is turned into hashed counts on the cluster, and one task trains on them
+with numpy.  For scoring, vectors and output layer fold into one small table of class scores
 per hash, so a document's score is a mean of table entries.
 """
 
@@ -87,16 +87,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), *cells], names=["label", "ids", "counts"])
 
 
-def train(examples: DataFrame, sample: int = SAMPLE, seed: int = 7) -> Model:
-    """Learn from rows (label, text), of which there must be at most `sample`."""
-    rows = examples.select(F.col("label").cast("string"), "text").mapInArrow(_count_features, "label string, ids binary, counts binary")
-    rows = [(r.label, np.frombuffer(r.ids, np.int32), np.frombuffer(r.counts, np.int32)) for r in rows.toLocalIterator()]
-    rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes()))  # the order in which tasks end must not matter
-    if len(rows) > sample:
-        raise ValueError(f"{len(rows)} examples; take a sample of at most {sample}")
+def _learned(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int) -> Model:
+    """Learn from (label, feature ids, counts) by stochastic gradient descent."""
+    rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes(), r[2].tobytes()))  # the order in which tasks end must not matter
     classes = sorted({r[0] for r in rows})
-    if not classes:  # nothing to learn from: one unnamed class for every text
-        return Model([""], np.zeros((1, (1 << HASH_BITS) + 1), np.float32), np.zeros(1))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIM, 1 / DIM, ((1 << HASH_BITS) + 1, DIM)).astype(np.float32)
     output = rng.normal(0, 1, (DIM, len(classes))).astype(np.float32)
@@ -122,6 +116,30 @@ def train(examples: DataFrame, sample: int = SAMPLE, seed: int = 7) -> Model:
     return Model(classes, np.ascontiguousarray(table), bias)
 
 
+def train(examples: DataFrame, sample: int = SAMPLE, seed: int = 7) -> Model:
+    """Learn from rows (label, text), of which there must be at most `sample`.
+
+    The examples meet in one task; only the table of class scores leaves it.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for label, ids, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                rows.append((label, np.frombuffer(ids, np.int32), np.frombuffer(counts, np.int32)))
+            if len(rows) > sample:
+                raise ValueError(f"more than {sample} examples; take a sample of at most so many")
+        if rows:
+            model = _learned(rows, seed)
+            yield pa.RecordBatch.from_arrays([pa.array(model.classes), pa.array([t.tobytes() for t in model.table]), pa.array(model.bias)], names=["label", "scores", "bias"])
+
+    counted = examples.select(F.col("label").cast("string"), "text").mapInArrow(_count_features, "label string, ids binary, counts binary")
+    rows = counted.coalesce(1).mapInArrow(learn, "label string, scores binary, bias double").collect()  # one row a class
+    if not rows:  # nothing to learn from: one unnamed class for every text
+        return Model([""], np.zeros((1, (1 << HASH_BITS) + 1), np.float32), np.zeros(1))
+    return Model([r.label for r in rows], np.stack([np.frombuffer(r.scores, np.float32) for r in rows]), np.array([r.bias for r in rows]))
+
+
 def sampled(labels: DataFrame, label: str, docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """(label, text) of at most `sample` labelled documents, chosen by a hash of doc_id."""
     chosen = labels.where(f"{label} is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col(label).alias("label"))
