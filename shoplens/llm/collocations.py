@@ -2,9 +2,9 @@
 
 Every word begins one window of four words, padded where its piece of text ends.
 Only these longest windows are counted; ROLLUP then sums them to the counts of
-all shorter phrases, which are their prefixes.  A first pass finds the word
-pairs that are frequent somewhere.  No frequent phrase holds any other pair, so
-windows are padded from such a pair on, and most of them become equal.
+all shorter phrases, which are their prefixes.  Before that, a sieve of hashes finds
+out where no frequent phrase can go on; windows are padded from there on, so
+that most of them become equal and few distinct ones are left to sum.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 FIRST = 2000  # phrases returned for each language
 COVERED = 80  # percent of a phrase's occurrences that a longer one must hold to replace it
-PAIR_BITS = 26  # the frequent pairs are sent to all tasks as a bitmap of 2**26 bits, whatever their number
+SIEVE_BITS = 26  # frequent runs of words are sent to all tasks as a bitmap of 2**26 bits, whatever their number
 NO_LANGUAGE = "und"
 
 _COLUMNS = [f"w{i + 1}" for i in range(MAX_WORDS)]
@@ -46,10 +46,21 @@ class _Pieces:
         ends = self.words.first[1:]
         self.followed[ends[ends > 0] - 1] = False
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Words that begin a pair, and the pairs' hashes."""
-        at = np.flatnonzero(self.followed)
-        return at, mix(self.hashes[at] * np.uint64(3) + self.hashes[at + 1])
+    def runs(self, frequent: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For one word, two and so on: where runs of so many words begin, their hashes, and which may be frequent.
+
+        A run appears only if the two runs that are a word shorter may be frequent.
+        """
+        sums = prefix_sums(self.hashes)
+        good = np.ones(len(self.hashes) + 1, bool)
+        for size in range(1, longest + 1):
+            begin = np.flatnonzero(self.followed & good[:-1] & good[1:]) if size > 1 else np.arange(len(self.hashes))
+            runs = hashes_between(sums, begin, begin + size)
+            bit = runs >> np.uint64(64 - SIEVE_BITS)
+            hit = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+            yield begin, runs, hit
+            good = np.zeros(len(self.hashes) + 1, bool)
+            good[begin[hit]] = True
 
     def strings(self) -> pa.StringArray:
         ends = np.zeros(len(self.words.start) + 1, np.int32)
@@ -58,22 +69,24 @@ class _Pieces:
         return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(solid))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches, 1):
-        pairs, n = np.unique(_Pieces(texts).pairs()[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+def frequent_runs(docs: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
+    """A bitmap by hash with every run of words that occurs min_count times; a few others share their bits."""
+    frequent = np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
+    for size in range(1, MAX_WORDS + 1):
+        shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, texts in text_slices(batches, 1):
+                *_, (_, runs, _) = _Pieces(texts).runs(shared.value, size)
+                runs, n = np.unique(runs, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], names=["run", "n"])
 
-def frequent_pairs(docs: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
-    """A bitmap by hash with every pair that occurs min_count times; a few others share their bits."""
-    pairs = docs.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("pair", 64 - PAIR_BITS)
-    frequent = pairs.where(F.col("n") >= min_count).select(F.shiftright(bit, 3).alias("byte"), F.expr(f"shiftleft(1, cast(shiftrightunsigned(pair, {64 - PAIR_BITS}) & 7 as int))").alias("bits"))
-    found = frequent.groupBy("byte").agg(F.bit_or("bits").alias("bits")).select(F.col("byte").cast("int"), F.col("bits").cast("short"))
-    out = np.zeros(1 << (PAIR_BITS - 3), np.uint8)
-    table = found.toArrow()  # a row for each byte of the bitmap at most
-    out[table["byte"].to_numpy()] = table["bits"].to_numpy()
-    return out
+        runs = docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        bit = F.shiftrightunsigned("run", 64 - SIEVE_BITS)
+        cells = runs.select(F.shiftright(bit, 6).alias("cell"), F.expr(f"shiftleft(1L, int(shiftrightunsigned(run, {64 - SIEVE_BITS}) & 63))").alias("bits"))
+        cells = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()  # never more than the bitmap has cells
+        frequent[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().view(np.uint64)
+    return frequent
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -82,31 +95,24 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     words is the phrase's length; the row without any has the language's count of all words.
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, min_count))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, min_count))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, 1):
             pieces = _Pieces(texts)
-            at, pairs = pieces.pairs()
-            bit = pairs >> np.uint64(64 - PAIR_BITS)
-            goes_on = np.zeros(len(pieces.hashes) + MAX_WORDS, bool)
-            goes_on[at] = shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
-            begin, n = np.arange(len(pieces.hashes)), np.ones(len(pieces.hashes), np.int64)
-            more = np.ones(len(begin), bool)
-            for k in range(MAX_WORDS - 1):
-                more &= goes_on[begin + k]
-                n += more
+            begin, n = np.arange(len(pieces.hashes)), np.zeros(len(pieces.hashes), np.int64)
+            for at, _, hit in pieces.runs(shared.value, MAX_WORDS):
+                n[at[hit]] += 1
             langs = batch.column(0).dictionary_encode()
             lang = np.repeat(langs.indices.to_numpy(), pieces.words.counts())
             keys = mix(hashes_between(prefix_sums(pieces.hashes), begin, begin + n) + lang.astype(np.uint64))
             _, first, count = np.unique(keys, return_index=True, return_counts=True)
             strings = pieces.strings()
-            columns = [strings.take(pa.array(first))]
-            for k in range(1, MAX_WORDS):
-                columns.append(pc.fill_null(strings.take(pa.array(first + k, mask=n[first] <= k)), ""))
+            columns = [pc.fill_null(strings.take(pa.array(first + k, mask=n[first] <= k)), "") for k in range(MAX_WORDS)]
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[first])), *columns, pa.array(count)], names=["lang", *_COLUMNS, "n"])
 
     longest = docs.mapInArrow(windows, "lang string, " + ", ".join(f"{c} string" for c in _COLUMNS) + ", n long")
+    longest = longest.groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
     sums = longest.rollup("lang", *_COLUMNS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     words = MAX_WORDS - F.bit_count("level")  # the level has a bit for each column summed away
     last = F.coalesce(*reversed(_COLUMNS), F.lit("all"))
