@@ -14,6 +14,8 @@ ban, the ban batch follows from running counts over all parsed clicks.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from shoplens.functions.shares import share_remark
 from shoplens.functions.text import utc_day
 
 BAN_THRESHOLD = 100
+BEFORE = -(2**62)  # stands for all batches before the given clicks
 
 
 def ad_clicks_parsed(records: DataFrame) -> DataFrame:
@@ -100,12 +103,14 @@ def top_ads_by_batch(clicks_b: DataFrame, prior: DataFrame | None = None, n: int
 
         counts: dict[str, int] = {}
         out = []
-        for batch, rows in group.sort_values("batch_id", na_position="first").groupby("batch_id", dropna=False, sort=False):
-            counts.update(zip(rows["ad_id"], rows["click_count"]))
+        rows = sorted(zip(group["batch_id"].fillna(BEFORE).astype("int64").tolist(), group["ad_id"], group["click_count"].tolist()))
+        day, area = group[["day", "area"]].iloc[0]
+        for batch, changed in groupby(rows, key=lambda r: r[0]):
+            counts.update((ad, count) for _, ad, count in changed)
             best = sorted(counts.items(), key=lambda x: (-x[1], x[0].encode()))[:n]
             counts = dict(best)
-            if not pd.isna(batch):
-                out.append((int(batch), rows["day"].iloc[0], rows["area"].iloc[0], [a for a, _ in best], [int(c) for _, c in best]))
+            if batch != BEFORE:
+                out.append((batch, day, area, [a for a, _ in best], [c for _, c in best]))
         return pd.DataFrame(out, columns=["batch_id", "day", "area", "ads", "counts"])
 
     followed = leading.groupBy("day", "area").applyInPandas(follow, "batch_id long, day string, area string, ads array<string>, counts array<long>")

@@ -277,7 +277,7 @@ def test_top_ads_of_all_clicks_are_republished(spark, workdir, per_trigger):
     assert spark_rows(feeds.published_ads(spark, root)) == spark_rows(ads.ad_area_top3(clicks))
 
 
-def test_late_copies_open_only_their_hour(spark, workdir):
+def test_late_copies_and_odd_times(spark, workdir):
     lines = [[f"{DAY1 + h * 3_600_000},N,A,u1,1" for h in range(5)], [f"{DAY1},N,A,u1,1", "999999999999999999,N,A,u1,1"], ["999999999999999999,N,A,u1,1"]]
     feed, root = f"{workdir}/feed", f"{workdir}/dedup"
     write_feed(spark, feed, lines)
