@@ -6,9 +6,11 @@ Fields of the other kinds hold -1 (click ids) or null (text fields).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.sources.schemas import ACTION_COLUMNS
+
 CLICK, ORDER, PAY, SEARCH = "click", "order", "pay", "search"
 
 
@@ -68,6 +70,17 @@ def normalized_keyword(col: str = "search_keyword") -> Column:
     return F.when(kw != F.lit(""), kw)
 
 
-def action_ts(col: str = "action_time") -> Column:
+def action_ts(col: str | Column = "action_time") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the session time zone."""
-    return F.try_to_timestamp(F.concat(F.col(col), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    return F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+
+
+def distinct_actions(actions: DataFrame) -> DataFrame:
+    """One row for each action: rows that are equal in all columns, nulls included, were loaded more than once."""
+    return actions.select(*ACTION_COLUMNS).distinct()
+
+
+def product_tokens(ids: str) -> Column:
+    """The ids of a comma-joined list without white space around them; empty ones are dropped."""
+    trimmed = F.transform(F.split(F.col(ids), ",", -1), lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
+    return F.filter(trimmed, lambda t: t != "")

@@ -303,48 +303,67 @@ HOUR_MS = 3_600_000
 BATCHES_PER_DAY = 86_400_000 // 5000
 
 
-def watermark_kept(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_MS, prior_max_ms: int | None = None) -> DataFrame:
-    """Clicks kept by the hourly watermark rule, with their hour start ``_start`` in epoch ms.
-
-    The watermark of logical batch b is the largest click time of all earlier
-    batches (and ``prior_max_ms``, the largest seen before these clicks) minus
-    ``delay_ms``; a click is dropped when its hour ends at or before it.  The
-    running maximum is taken within each day of batches and then across days,
-    over per-batch maxima only.
+def batch_watermarks(newest: DataFrame, delay_ms: int = 2 * HOUR_MS, prior_max_ms: int | None = None) -> DataFrame:
+    """(batch_id, m, before, wm) for each logical batch of ``newest`` (batch_id, m: its largest click time).
+
+    ``before`` is the largest click time of all earlier batches (and
+    ``prior_max_ms``, the largest seen before these), and the watermark ``wm``
+    lies ``delay_ms`` behind it.  The running maximum is taken within each day
+    of batches and then across days, over per-batch maxima only.
     """
-    ms = F.unix_millis("ts")
-    per_batch = clicks_b.groupBy("batch_id").agg(F.max(ms).alias("m"))
-    per_batch = per_batch.withColumn("_bd", F.call_function("div", F.col("batch_id"), F.lit(BATCHES_PER_DAY)))
+    per_batch = newest.withColumn("_bd", F.call_function("div", F.col("batch_id"), F.lit(BATCHES_PER_DAY)))
     within = Window.partitionBy("_bd").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     per_batch = per_batch.withColumn("_prev_in_day", F.max("m").over(within))
     per_day = per_batch.groupBy("_bd").agg(F.max("m").alias("dm"))
     across = Window.orderBy("_bd").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.withColumn("_prev_days", F.max("dm").over(across))
-    prior = F.lit(prior_max_ms).cast("bigint")
-    marks = per_batch.join(per_day.select("_bd", "_prev_days"), "_bd").select(
-        "batch_id", (F.greatest("_prev_in_day", "_prev_days", prior) - F.lit(delay_ms)).alias("wm")
-    )
-    start_ms = ms - F.pmod(ms, F.lit(HOUR_MS))
+    before = F.greatest("_prev_in_day", "_prev_days", F.lit(prior_max_ms).cast("bigint"))
+    marks = per_batch.join(per_day.select("_bd", "_prev_days"), "_bd").select("batch_id", "m", before.alias("before"))
+    return marks.withColumn("wm", F.col("before") - F.lit(delay_ms))
+
+
+def watermark_kept(clicks_b: DataFrame, marks: DataFrame) -> DataFrame:
+    """Clicks whose hour is still open when their batch arrives, with their hour start ``_start`` in epoch ms.
+
+    Clicks whose time does not fit in a timestamp belong to no hour.
+    """
+    ms = F.unix_millis("ts")
     return (
-        clicks_b.join(marks, "batch_id")
-        .withColumn("_start", start_ms)
+        clicks_b.where("ts is not null")
+        .join(marks.select("batch_id", "wm"), "batch_id")
+        .withColumn("_start", ms - F.pmod(ms, F.lit(HOUR_MS)))
         .where(F.col("wm").isNull() | ((F.col("_start") + F.lit(HOUR_MS)) > F.col("wm")))
     )
 
 
-def hourly_windows(counts: DataFrame) -> DataFrame:
-    """``_start, ad_id, click_count`` as window_start, window_end, ad_id, click_count."""
+def closing_batches(starts: DataFrame, marks: DataFrame) -> DataFrame:
+    """(_start, emit_batch): the first batch whose watermark has reached the end of each hour, null if none has.
+
+    Batches are first reduced to one for each hour that the watermark passes,
+    so the running minimum goes over hours and not over batches.
+    """
+    passed = F.col("wm") - F.pmod("wm", F.lit(HOUR_MS)) - F.lit(HOUR_MS)
+    steps = marks.where("wm is not null").groupBy(passed.alias("_start")).agg(F.min("batch_id").alias("_first"))
+    both = starts.select("_start").distinct().unionByName(steps, allowMissingColumns=True)
+    this_or_later = Window.orderBy(F.col("_start").desc())  # includes all rows of the same hour
+    return both.select("_start", F.min("_first").over(this_or_later).alias("emit_batch")).distinct()
+
+
+def hourly_windows(counts: DataFrame, *extra: str) -> DataFrame:
+    """``_start, ad_id, click_count`` as window_start, window_end, ad_id, click_count, and ``extra`` columns."""
     return counts.select(
         F.timestamp_millis("_start").alias("window_start"),
         F.timestamp_millis(F.col("_start") + F.lit(HOUR_MS)).alias("window_end"),
         "ad_id",
         F.col("click_count").cast("bigint").alias("click_count"),
+        *extra,
     )
 
 
 def ad_hourly_counts_watermarked(clicks_b: DataFrame, delay_ms: int = 2 * HOUR_MS) -> DataFrame:
     """Clicks per ad and UTC hour, dropping clicks whose hour closed before their batch arrived."""
-    kept = watermark_kept(clicks_b, delay_ms)
+    newest = clicks_b.groupBy("batch_id").agg(F.max(F.unix_millis("ts")).alias("m"))
+    kept = watermark_kept(clicks_b, batch_watermarks(newest, delay_ms))
     return hourly_windows(kept.groupBy("_start", "ad_id").agg(F.count(F.lit(1)).alias("click_count")))
 
 
@@ -363,3 +382,25 @@ def ad_click_bursts(clicks: DataFrame, min_clicks: int = 20) -> DataFrame:
         .where(F.col("clicks") >= min_clicks)
         .select("user_id", "ad_id", F.timestamp_millis("_start").alias("hour_start"), "clicks")
     )
+
+
+def ad_billing_statement(clicks_b: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Per day and ad: the clicks received, and how many of them were re-sent, blocked or billable.
+
+    A click is re-sent if the same click came with a smaller offset, else
+    blocked if its user was banned by then, else billable.  ``users`` counts the
+    users of billable clicks.  Equal clicks are counted together before the
+    shuffle, as only the first of them can be anything but re-sent.  Clicks whose
+    time does not fit in a timestamp have no day and share a row for each ad.
+    """
+    keys = ["ts", "day", "area", "city", "user_id", "ad_id"]
+    sent = clicks_b.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), F.min_by("batch_id", "log_offset").alias("batch_id"))
+    sent = sent.join(ad_ban_batches(clicks_b, threshold).select("user_id", "ban_batch"), "user_id", "left")
+    blocked = F.coalesce(F.col("batch_id") > F.col("ban_batch"), F.lit(False))
+    return sent.groupBy("day", "ad_id").agg(
+        F.sum("copies").alias("received"),
+        F.sum(F.col("copies") - 1).alias("resent"),
+        F.count_if(blocked).alias("blocked"),
+        F.count_if(~blocked).alias("billable"),
+        F.count_distinct(F.when(~blocked, F.col("user_id"))).alias("users"),
+    )

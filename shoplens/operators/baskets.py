@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.actions import product_tokens
 from shoplens.sources.schemas import ACTION_COLUMNS
 
 BLOCK = 100  # products of an order that are paired in one step
 
 
-def product_tokens(ids: str) -> Column:
-    """The ids of a comma-joined list without white space around them; empty ones are dropped."""
-    trimmed = F.transform(F.split(F.col(ids), ",", -1), lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
-    return F.filter(trimmed, lambda t: t != "")
-
-
 def _pairs(orders: DataFrame) -> DataFrame:
     """(product_a, product_b) for every two products of each order (``products``, sorted and distinct).
 

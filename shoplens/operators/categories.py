@@ -28,17 +28,16 @@ def _kind_counts(named: DataFrame, id_col: str, group_cols: list[str]) -> DataFr
     )
 
 
-def category_action_counts(actions: DataFrame, by_date: bool = False) -> DataFrame:
-    """Clicks, orders and payments per category id text.
+def category_action_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Clicks, orders and payments per category id text, and per value of the columns ``by``.
 
     A row is a click if it has a click category, else an order if it has an
     order list, else a payment if it has a payment list.  A list names each
     of its non-empty, untrimmed tokens; repeats count again.
     """
     kind, ids = category_kind_ids()
-    group = ["date"] if by_date else []
-    named = actions.select(*group, kind.alias("kind"), ids.alias("ids")).where(F.col("kind").isNotNull())
-    return _kind_counts(named, "category_id", group)
+    named = actions.select(*by, kind.alias("kind"), ids.alias("ids")).where(F.col("kind").isNotNull())
+    return _kind_counts(named, "category_id", list(by))
 
 
 def product_action_counts(actions: DataFrame) -> DataFrame:
@@ -61,11 +60,11 @@ def category_top10(actions: DataFrame, n: int = 10) -> DataFrame:
     return top_by_counts(category_action_counts(actions), "category_id", n)
 
 
-def category_session_click_counts(actions: DataFrame) -> DataFrame:
+def category_session_click_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Clicks of every session on every category it clicked (click rows only)."""
     return (
         actions.where(F.col("click_category_id") != -1)
-        .groupBy(F.col("click_category_id").cast("string").alias("category_id"), "session_id")
+        .groupBy(*by, F.col("click_category_id").cast("string").alias("category_id"), "session_id")
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
 
@@ -91,7 +90,7 @@ def category_top_sessions(actions: DataFrame, top_categories: DataFrame, n: int
 
 def category_daily_counts(actions: DataFrame) -> DataFrame:
     """Click, order and payment counts per date and category."""
-    return category_action_counts(actions, by_date=True)
+    return category_action_counts(actions, by=("date",))
 
 
 def product_top10(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:

@@ -62,6 +62,12 @@ DUCKDB_SQL = {
     "search_click_through": r.SEARCH_CLICK_THROUGH_SQL,
     "products_ordered_together": r.PRODUCTS_ORDERED_TOGETHER_SQL,
     "unpaid_order_products": r.UNPAID_ORDER_PRODUCTS_SQL,
+    "purchase_delays": r.PURCHASE_DELAYS_SQL,
+    "payment_cube": r.PAYMENT_CUBE_SQL,
+    "peak_open_sessions": r.PEAK_OPEN_SESSIONS_SQL,
+    "user_profiles": r.USER_PROFILES_SQL,
+    "ad_billing_statement": r.AD_BILLING_STATEMENT_SQL,
     "ingest_ads_log": r.INGEST_ADS_LOG_SQL,
+    "visit_actions_enriched": r.VISIT_ACTIONS_ENRICHED_SQL,
     "ingest_visit_actions": r.INGEST_VISIT_ACTIONS_SQL,
 }

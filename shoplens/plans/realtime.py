@@ -99,6 +99,13 @@ def ad_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFram
     return feeds.hourly_counts(spark, root)
 
 
+def ad_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly clicks per ad with the 5-second batch that closed and emitted each hour (null if still open)."""
+    root = new_work_dir(spark, "ad-hourly-stream")
+    feeds.run_to_end(feeds.hourly_stream(_topic(spark, data_dir), root))
+    return feeds.emitted_hours(spark, root)
+
+
 def ad_click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of records that could not be parsed, as the parsing stream writes it."""
     root = new_work_dir(spark, "ad-click-rejects")

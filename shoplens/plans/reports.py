@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import ads, areas, attribution, baskets, categories, cohort, pages, quality, searches, sessions, sketches, users
+from shoplens.operators import ads, areas, attribution, baskets, categories, cohort, occupancy, pages, payments, profiles, quality, searches, sessions, sketches, users
 from shoplens.operators.cohort import ReportParams
 from shoplens.sources import tables
 
@@ -60,6 +60,27 @@ def unpaid_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.unpaid_order_products(tables.actions(spark, data_dir))
 
 
+def purchase_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.purchase_delays(tables.actions(spark, data_dir))
+
+
+def payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_cube(tables.actions(spark, data_dir), tables.cities(spark, data_dir))
+
+
+def peak_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.peak_open_sessions(tables.actions(spark, data_dir))
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    clicks = ads.ad_clicks_parsed(tables.ads_log(spark, data_dir))
+    return profiles.user_profiles(tables.users(spark, data_dir), tables.actions(spark, data_dir), clicks)
+
+
+def ad_billing_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.ad_billing_statement(ads.clicks_with_batch(tables.ads_log(spark, data_dir)))
+
+
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_action_counts(_cohort(spark, data_dir))
 
@@ -633,6 +654,22 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.product_recommendations(tables.actions(spark, data_dir), tables.products(spark, data_dir))
 
 
+# The outlet shop's log up to 21 June 2024 is learned from, the rest shows how good the result is.
+HELD_OUT_FROM = "2024-06-22"
+
+
+def session_purchase_propensity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import first_minute
+
+    return first_minute.opening_purchase_scores(tables.outlet_actions(spark, data_dir), HELD_OUT_FROM)
+
+
+def product_recommendations_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators import discovery
+
+    return discovery.recommendations_checked(tables.outlet_actions(spark, data_dir), HELD_OUT_FROM)
+
+
 def ad_click_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.operators import models
 
@@ -651,6 +688,16 @@ SELECT date, count(*) FILTER (WHERE ok) AS rows_loaded,
     count(*) FILTER (WHERE NOT ok) AS rows_rejected
 FROM v GROUP BY date HAVING count(*) FILTER (WHERE ok) > 0"""
 
+VISIT_ACTIONS_ENRICHED_SQL = f"""WITH a AS (SELECT DISTINCT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS action_ts, {_KIND} AS kind FROM user_visit_action
+    WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+        AND regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND page_id >= 1)
+SELECT strftime(action_ts, '%Y-%m-%d') AS action_day, action_ts, coalesce(kind, 'none') AS kind, user_id, session_id, page_id, search_keyword,
+    click_category_id, click_product_id, order_category_ids, order_product_ids, pay_category_ids, pay_product_ids, city_id,
+    u.age, u.professional, u.gender, p.product_name, json_extract_string(p.extend_info, '$.channel') AS channel, c.city_name, c.area
+FROM a LEFT JOIN (SELECT DISTINCT user_id, age, professional, gender FROM user_info) u USING (user_id)
+LEFT JOIN product_info p ON p.product_id = a.click_product_id AND p.product_id <> -1 LEFT JOIN city_info c USING (city_id)"""
+
 
 _ORDERED_IDS = "list_filter(list_transform(string_split({ids}, ','), lambda t: trim(t)), lambda t: t <> '')"
 PRODUCTS_ORDERED_TOGETHER_SQL = f"""WITH o AS (
@@ -685,3 +732,46 @@ credit AS (SELECT m.ad_id, count(*) AS payments, count(DISTINCT p.user_id) AS bu
 ads AS (SELECT ad_id, count(*) AS clicks FROM clicks GROUP BY ad_id)
 SELECT coalesce(ads.ad_id, credit.ad_id) AS ad_id, coalesce(clicks, 0) AS clicks, coalesce(payments, 0) AS payments, coalesce(buyers, 0) AS buyers
 FROM ads FULL JOIN credit ON ads.ad_id = credit.ad_id"""
+
+
+_REAL = f"regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND {_TIME} IS NOT NULL"
+PURCHASE_DELAYS_SQL = f"""WITH a AS (SELECT *, {_TIME} AS t FROM user_visit_action WHERE {_REAL}),
+c AS (SELECT user_id, click_product_id AS product_id, min(t) AS clicked FROM a WHERE click_product_id <> -1 GROUP BY ALL),
+p AS (SELECT user_id, unnest({_ORDERED_IDS.format(ids='pay_product_ids')}) AS product, t FROM a),
+d AS (SELECT c.*, (SELECT epoch(min(p.t)) FROM p WHERE p.user_id = c.user_id AND p.product = CAST(c.product_id AS VARCHAR) AND p.t >= c.clicked) - epoch(clicked) AS delay FROM c)
+SELECT product_id, count(*) AS clickers, count(delay) AS buyers, median(delay) AS median_delay FROM d GROUP BY product_id"""
+PAYMENT_CUBE_SQL = """WITH p AS (
+    SELECT row_number() OVER () AS id, a.date, c.area, session_id, user_id, list_distinct(list_filter(string_split(pay_category_ids, ','), lambda t: t <> '')) AS ids
+    FROM (SELECT DISTINCT * FROM user_visit_action WHERE click_category_id = -1 AND order_category_ids IS NULL AND pay_category_ids IS NOT NULL) a
+    LEFT JOIN city_info c USING (city_id)),
+e AS (SELECT id, date, area, session_id, user_id, unnest(ids) AS category_id FROM p)
+SELECT concat_ws(',', CASE WHEN grouping(date) = 0 THEN 'date' END, CASE WHEN grouping(area) = 0 THEN 'area' END,
+        CASE WHEN grouping(category_id) = 0 THEN 'category_id' END) AS grouped_by, date, area, category_id,
+    count(DISTINCT id) AS payments, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS buyers
+FROM e GROUP BY CUBE (date, area, category_id)"""
+PEAK_OPEN_SESSIONS_SQL = f"""WITH a AS (SELECT session_id, {_TIME} AS t FROM user_visit_action WHERE {_REAL}),
+s AS (SELECT session_id, min(t) AS first, max(t) AS last FROM a GROUP BY session_id),
+d AS (SELECT DISTINCT date_trunc('day', t)::TIMESTAMP AS day FROM a),
+m AS (SELECT day, day AS t FROM d UNION SELECT date_trunc('day', first)::TIMESTAMP, first FROM s),
+n AS (SELECT m.day, m.t, count(s.session_id) AS n FROM m LEFT JOIN s ON s.first <= m.t AND s.last >= m.t GROUP BY ALL)
+SELECT strftime(day, '%Y-%m-%d') AS day, max(n) AS open_sessions, arg_min(t, (-n, t)) AS peak_time FROM n GROUP BY n.day"""
+USER_PROFILES_SQL = f"""WITH {_PARSED}, {_KEYWORDS},
+a AS (SELECT DISTINCT *, {_KIND} AS kind FROM user_visit_action),
+k AS (SELECT user_id, keyword, count(*) AS n FROM (SELECT DISTINCT * FROM kw) GROUP BY ALL),
+g AS (SELECT user_id, CAST(click_category_id AS VARCHAR) AS category, count(*) AS n FROM a WHERE click_category_id <> -1 GROUP BY ALL),
+c AS (SELECT user_id, ad_id, count(*) AS n FROM clicks GROUP BY ALL),
+s AS (SELECT user_id, count(DISTINCT session_id) AS sessions, count(*) FILTER (WHERE kind = 'click') AS clicks, count(*) FILTER (WHERE kind = 'order') AS orders,
+    count(*) FILTER (WHERE kind = 'pay') AS payments, max(action_time) AS last_active, max(action_time) FILTER (WHERE kind = 'pay') AS last_payment FROM a GROUP BY user_id)
+SELECT u.user_id, u.age, u.professional, u.gender, coalesce(sessions, 0) AS sessions, coalesce(s.clicks, 0) AS clicks, coalesce(orders, 0) AS orders,
+    coalesce(payments, 0) AS payments, last_active, last_payment,
+    (SELECT arg_min(category, (-n, category)) FROM g WHERE g.user_id = u.user_id) AS top_category,
+    (SELECT arg_min(keyword, (-n, keyword)) FROM k WHERE k.user_id = u.user_id) AS top_keyword,
+    CAST(coalesce((SELECT sum(n) FROM c WHERE c.user_id = CAST(u.user_id AS VARCHAR)), 0) AS BIGINT) AS ad_clicks,
+    (SELECT arg_min(ad_id, (-n, ad_id)) FROM c WHERE c.user_id = CAST(u.user_id AS VARCHAR)) AS top_ad
+FROM (SELECT DISTINCT user_id, age, professional, gender FROM user_info) u LEFT JOIN s USING (user_id)"""
+AD_BILLING_STATEMENT_SQL = f"""WITH {_PARSED}, {_BANS}, {_ADMITTED},
+c AS (SELECT *, row_number() OVER (PARTITION BY ts, area, city, user_id, ad_id ORDER BY log_offset) > 1 AS again,
+    log_offset NOT IN (SELECT log_offset FROM admitted) AS barred FROM clicks)
+SELECT day, ad_id, count(*) AS received, count(*) FILTER (WHERE again) AS resent, count(*) FILTER (WHERE barred AND NOT again) AS blocked,
+    count(*) FILTER (WHERE NOT barred AND NOT again) AS billable, count(DISTINCT user_id) FILTER (WHERE NOT barred AND NOT again) AS users
+FROM c GROUP BY day, ad_id"""

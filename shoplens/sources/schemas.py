@@ -66,6 +66,7 @@ TASK_CONDITIONS = T.StructType(
 
 TABLES = {
     "user_visit_action": USER_VISIT_ACTION,
+    "outlet_visit_action": USER_VISIT_ACTION,  # the outlet shop logs in the same form
     "user_info": USER_INFO,
     "product_info": PRODUCT_INFO,
     "city_info": CITY_INFO,

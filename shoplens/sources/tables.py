@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoplens.sources.schemas import TABLES
 
@@ -29,10 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table that a job keeps; before its first run it reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_visit_action")
 
 
+def outlet_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "outlet_visit_action")
+
+
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_info")
 

@@ -2,9 +2,11 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import ads
+from helpers import duck_columns, duck_rows, spark_rows
+from shoplens.operators import ads, categories, cohort, pages
 from shoplens.plans import loads, realtime, reports
 from shoplens.sources import schemas, tables
 
@@ -65,6 +67,49 @@ def test_corrected_file_without_valid_rows_empties_its_date(spark, tmp_path):
     assert [r.date for r in loads.loaded(spark, f"{out}/tables").collect()] == ["2024-06-04"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enriched_actions_match_duckdb_sql_after_two_loads(spark, data_root, folder, tmp_path):
+    data_dir = f"{data_root}/{folder}"
+    files = tables.table_path(data_dir, "user_visit_action")
+    for _ in range(2):
+        got = loads.enrich_loaded(spark, data_dir, files, str(tmp_path))
+    assert got.columns == duck_columns(data_dir, reports.VISIT_ACTIONS_ENRICHED_SQL)
+    assert spark_rows(got) == duck_rows(data_dir, reports.VISIT_ACTIONS_ENRICHED_SQL)
+
+
+def test_enriched_days_are_replaced_even_if_they_become_empty(spark, sf001, tmp_path):
+    def load(name, *actions):  # made-up actions: the file's date, the time, the user
+        rows = [{"date": d, "action_time": t, "user_id": u, "page_id": 1, "click_product_id": -1, "click_category_id": -1} for d, t, u in actions]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schemas.USER_VISIT_ACTION) for r in rows], schemas.USER_VISIT_ACTION).write.parquet(f"{tmp_path}/{name}")
+        table = loads.enrich_loaded(spark, sf001, f"{tmp_path}/{name}", f"{tmp_path}/tables")
+        return sorted((r.action_day, r.user_id) for r in table.collect())
+
+    third, fourth = "2024-06-03", "2024-06-04"
+    load("third", (third, f"{third} 10:00:00", 1))
+    # The next file brings one of its own day and one logged late, which joins the day before.
+    assert load("fourth", (fourth, f"{fourth} 10:00:00", 2), (fourth, f"{third} 23:59:59", 3)) == [(third, 1), (third, 3), (fourth, 2)]
+    assert load("fourth-corrected", (fourth, f"{fourth} 11:00:00", 4)) == [(third, 1), (fourth, 4)]
+    assert load("third-corrected", (third, "no time", 1)) == [(fourth, 4)]
+
+
+def test_submitted_reports_equal_each_set_run_alone(spark, sf001, tmp_path):
+    conditions = tables.task_conditions(spark, sf001)
+    chosen = cohort.cohort_actions_by_condition(tables.actions(spark, sf001), tables.users(spark, sf001), conditions).cache()
+    valid = {r.condition_id: r.target_page_flow for r in cohort.parse_conditions(conditions).where("is_valid or reason = 'no_flow'").collect()}
+    first = loads.run_submitted_reports(spark, sf001, str(tmp_path)).collect()
+    again = loads.run_submitted_reports(spark, sf001, str(tmp_path))
+    assert spark_rows(again) == spark_rows(spark.createDataFrame(first, again.schema))
+    assert {r.condition_id for r in first} <= set(valid) and len({r.condition_id for r in first}) > 3
+    for name in (101, 103, 107):
+        own = chosen.where(F.col("condition_id") == name)
+        top = categories.category_top10(own)
+        want = {("category_top10", r.category_id, r.click_count, r.order_count, r.pay_count, None, None, None) for r in top.collect()}
+        want |= {("category_top_sessions", f"{r.category_id}:{r.session_id}", r.click_count, None, None, None, None, None) for r in categories.category_top_sessions(own, top).collect()}
+        if valid[name]:
+            want |= {("page_conversion", r.page_jump, None, None, None, r.jump_count, r.visit_count, r.conversion_rate) for r in pages.page_conversion(own, valid[name]).collect()}
+        assert {tuple(r)[1:] for r in first if r.condition_id == name} == want
+
+
 def test_streaming_distinct_users_within_five_percent(spark, sf001):
     exact = {(r.day, r.ad_id): r.users for r in ads.ad_daily_unique_users(ads.ad_clicks_parsed(tables.ads_log(spark, sf001))).collect()}
     approx = {(r.day, r.ad_id): r.users for r in realtime.ad_daily_unique_users_approx(spark, sf001).collect()}

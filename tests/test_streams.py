@@ -193,6 +193,56 @@ def test_hourly_stream_matches_batch_rule_across_batches(spark, workdir):
     assert closed.count() >= 1
 
 
+def plain_hours(records, delay_ms=2 * 3_600_000):
+    """{(hour start, ad): (clicks, emitting batch)} by going through the batches one at a time."""
+    hour, counts, emitted, newest = 3_600_000, {}, {}, None
+    by_batch = {}
+    for r in records:
+        by_batch.setdefault(r.batch_id, []).append(r)
+    for batch in sorted(by_batch):
+        mark = None if newest is None else newest - delay_ms
+        for start in {s for s, _ in counts} - set(emitted):
+            if mark is not None and start + hour <= mark:
+                emitted[start] = batch
+        times = [(r.ms, r.ad_id) for r in by_batch[batch] if r.ms is not None]
+        for ms, ad in times:
+            start = ms - ms % hour
+            if mark is None or start + hour > mark:
+                counts[start, ad] = counts.get((start, ad), 0) + 1
+        newest = max([ms for ms, _ in times] + ([newest] if newest is not None else []), default=None)
+    return {(s, ad): (n, emitted.get(s)) for (s, ad), n in counts.items()}
+
+
+def emitted(spark, root):
+    rows = feeds.emitted_hours(spark, root).selectExpr("unix_millis(window_start) as s", "ad_id", "click_count", "emit_batch").collect()
+    assert len({(r.s, r.ad_id) for r in rows}) == len(rows)
+    return {(r.s, r.ad_id): (r.click_count, r.emit_batch) for r in rows}
+
+
+@pytest.mark.parametrize("per_trigger", [1, 2, 10])
+def test_each_hour_is_emitted_by_the_batch_that_closes_it(spark, workdir, per_trigger):
+    # Made-up clicks: hour 10, then 13 and 16, a batch without clicks that closes hour 13, a late click, one with an impossible time.
+    at = lambda hour, ad: f"{DAY1 + hour * 3_600_000 + 5},N,A,u1,{ad}"
+    batches = [["999999999999999999,N,A,u1,1", at(10, 1), at(10, 2)], [at(13, 1)], [at(10, 1), at(16, 1)], ["junk"], [at(13, 1), at(15, 2)], [at(17, 1)]]
+    feed, root = f"{workdir}/feed", f"{workdir}/hourly"
+    write_feed(spark, feed, batches)
+    feeds.run_to_end(feeds.hourly_stream(ads_file_stream(spark, feed, per_trigger), root))
+    clicks = ads.clicks_with_batch(spark.read.schema(ADS_LOG).parquet(feed)).selectExpr("batch_id", "unix_millis(ts) as ms", "ad_id")
+    junk = spark.createDataFrame([(int(BASE.replace(tzinfo=dt.timezone.utc).timestamp()) // 5 + 3, None, None)], clicks.schema)
+    want = plain_hours(clicks.union(junk).collect())
+    assert emitted(spark, root) == want
+    assert [b for _, b in want.values()].count(None) == 3
+
+
+def test_hours_of_the_whole_feed(spark, sf001, workdir):
+    path = f"{sf001}/ads_log.parquet"
+    feeds.run_to_end(feeds.hourly_stream(ads_file_stream(spark, path), workdir))
+    records = spark.read.schema(ADS_LOG).parquet(path)
+    clicks = ads.clicks_with_batch(records).select("log_offset", "ts", "ad_id")
+    every = records.join(clicks, "log_offset", "left").selectExpr("unix_millis(arrival_ts) div 5000 as batch_id", "unix_millis(ts) as ms", "ad_id")
+    assert emitted(spark, workdir) == plain_hours(every.collect())
+
+
 def test_live_and_catch_up_jobs_agree_on_the_whole_feed(spark, sf001, workdir):
     feed = ads_file_stream(spark, f"{sf001}/ads_log.parquet")
     live = AdClickStateJob(f"{workdir}/live", threshold=40)
