@@ -2,8 +2,8 @@
 
 The rules' regular expressions are compiled into one deterministic automaton by
 subset construction and made minimal, and its transitions are laid out as
-arrays.  One pass over a text's bytes tells which rules match anywhere in it.
-Only for those rules the exact spans are then read off the text.
+arrays.  One pass over a text's bytes finds the stretches in which rules match.
+Each stretch is then held against the full expressions of those rules.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ BASE_RULES = ("assign", "access", "hex")
 class Automaton:
     """A minimal deterministic automaton that finds any of several patterns anywhere in a text.
 
-    States of `go` are offsets into the table, one entry a byte; from `accepting`
-    on they are those in which some pattern has just matched, and `found` has
-    the names of these patterns.
+    States of `go` are offsets into the table, one entry a byte.  In state 0 no
+    match is under way.  From `accepting` on they are those in which some pattern
+    has just matched, and `found` has the names of these patterns.
     """
 
     def __init__(self, patterns: dict[str, tuple[str, bool]]):
@@ -137,9 +137,12 @@ class Automaton:
         self._minimise(rows, names)
 
     def _minimise(self, rows: list[list[int]], names: list[frozenset[str]]) -> None:
-        """Split states by what they find, then by where they lead, until nothing splits."""
-        kinds = {x: i for i, x in enumerate(dict.fromkeys(names))}
-        block = [kinds[x] for x in names]
+        """Split states by what they find, then by where they lead, until nothing splits.
+
+        The first state stays by itself, as it tells where a match can begin.
+        """
+        kinds = {x: i for i, x in enumerate(dict.fromkeys(names), 1)}
+        block = [0, *[kinds[x] for x in names[1:]]]
         while True:
             keys = [(block[s], tuple(block[x] for x in row)) for s, row in enumerate(rows)]
             fresh = {x: i for i, x in enumerate(dict.fromkeys(keys))}
@@ -153,16 +156,25 @@ class Automaton:
         del self._edges, self._free, self._column
         self.found = {at[b]: names[one[b]] for b in order if names[one[b]]}
         self.accepting = min(self.found, default=len(self.go))
-        self.first = at[block[0]]
 
-    def matches(self, data: bytes) -> set[str]:
-        """Names of the patterns that match anywhere in data."""
-        go, accepting, state, hits = self.go, self.accepting, self.first, set()
-        for byte in data:
+    def stretches(self, data: bytes) -> Iterator[tuple[int, int, set[str]]]:
+        """(start, end, names) of each stretch of data in which patterns match.
+
+        A stretch reaches from one moment without a match under way to the next,
+        so it holds the matches in it from their first byte to their last.
+        """
+        go, accepting, state, start, hits = self.go, self.accepting, 0, 0, set()
+        for at, byte in enumerate(data):
             state = go[state + byte]
-            if state >= accepting:
+            if not state:
+                if hits:
+                    yield start, at, {name for x in hits for name in self.found[x]}
+                    hits = set()
+                start = at + 1
+            elif state >= accepting:
                 hits.add(state)
-        return {name for state in hits for name in self.found[state]}
+        if hits:
+            yield start, len(data), {name for x in hits for name in self.found[x]}
 
 
 def _quick(pattern: str) -> str:
@@ -174,15 +186,23 @@ def _quick(pattern: str) -> str:
     return pattern if pattern.startswith("[") else re.sub(r"\{(\d+),\}", lambda m: f"{{{min(int(m[1]), PREFIXED)},}}", pattern)
 
 
-def spans(text: str, wanted: set[str], rules: dict = RULES) -> list[tuple[int, str, int]]:
+def compiled(rules: dict) -> Automaton:
+    return Automaton({name: (_quick(pattern), fold) for name, (pattern, fold) in rules.items()})
+
+
+def spans(text: str, automaton: Automaton, rules: dict = RULES) -> list[tuple[int, str, int]]:
     """(start, rule, end) of each rule's matches, leftmost first and without overlap; too short ones are left out."""
     order = list(rules)
-    out = []
-    for name in wanted:
-        pattern, fold = rules[name]
-        flags = re.ASCII | (re.IGNORECASE if fold else 0)
-        any_length = re.sub(r"\{\d+,\}", "+", pattern)
-        out += [(m.start(), name, m.end()) for m in re.finditer(any_length, text, flags) if re.fullmatch(pattern, m[0], flags)]
+    data = text.encode()
+    out, passed, points = [], 0, 0  # bytes before the stretch, and the code points they make
+    for start, end, names in automaton.stretches(data):
+        points += len(data[passed:start].decode())
+        passed, stretch = start, data[start:end].decode()
+        for name in names:
+            pattern, fold = rules[name]
+            flags = re.ASCII | (re.IGNORECASE if fold else 0)
+            any_length = re.sub(r"\{\d+,\}", "+", pattern)
+            out += [(points + m.start(), name, points + m.end()) for m in re.finditer(any_length, stretch, flags) if re.fullmatch(pattern, m[0], flags)]
     return sorted(out, key=lambda x: (x[0], order.index(x[1])))
 
 
@@ -194,8 +214,7 @@ def find_secrets(docs: DataFrame, rules: dict = RULES) -> DataFrame:
     only the three base rules.  A null text is read as empty and gives an empty
     list; rows that repeat are searched each, with or without doc_id.
     """
-    automaton = Automaton({name: (_quick(pattern), fold) for name, (pattern, fold) in rules.items()})
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    shared = docs.sparkSession.sparkContext.broadcast(compiled(rules))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
@@ -203,8 +222,7 @@ def find_secrets(docs: DataFrame, rules: dict = RULES) -> DataFrame:
         for batch in batches:
             counts, digests, every = {name: [] for name in BASE_RULES}, [], []
             for text in batch.column(1).to_pylist():
-                wanted = automaton.matches(text.encode()) if text else set()
-                found = spans(text, wanted, rules) if wanted else []
+                found = spans(text or "", automaton, rules)
                 for name in BASE_RULES:
                     counts[name].append(sum(x[1] == name for x in found))
                 digests.append(hashlib.sha256(listed([x for x in found if x[1] in BASE_RULES]).encode()).hexdigest())

@@ -1,6 +1,7 @@
 """The text operators against plain versions, on the odd tables and on small made-up texts."""
 
 import random
+import re
 
 import plain
 import pytest
@@ -80,6 +81,26 @@ def test_secrets(documents, rows):
     assert got == {i: plain.base_secrets(t) for i, t in rows}
 
 
+def test_stretches_give_the_spans_of_whole_texts():
+    """Each rule's expression run over the whole text finds the same, with any run of characters between the parts."""
+    rng = random.Random(11)
+    # Parts of made-up credentials, and what may stand between them.
+    parts = ["token", "Secret", "api_key", "=", ": ", "'", "AKIA", "AKI", "A1B2C3D4E5F6G7H8", "0af3", "deadbeef" * 3, "ghp_", "x9" * 18, "xoxb-", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "é", "日本", " ", "\n", ".", "abc"]
+    automaton = secret_automaton.compiled(secret_automaton.RULES)
+    names, seen = list(secret_automaton.RULES), set()
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 25)))
+        want = []
+        for name, (pattern, fold) in secret_automaton.RULES.items():
+            flags = re.ASCII | (re.IGNORECASE if fold else 0)
+            least = re.compile(pattern, flags)
+            want += [(m.start(), name, m.end()) for m in re.finditer(re.sub(r"\{\d+,\}", "+", pattern), text, flags) if least.fullmatch(m[0])]
+        got = secret_automaton.spans(text, automaton)
+        assert got == sorted(want, key=lambda x: (x[0], names.index(x[1])))
+        seen |= {name for _, name, _ in got}
+    assert seen == set(names)
+
+
 def test_word_count_scores(documents, rows):
     got = by_id(lattice_lm.text_scores(documents(rows)), ["held_out", "n_tokens", "n_known", "train_tokens", "base_score"])
     want = plain.word_count_scores(rows)
