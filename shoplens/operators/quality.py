@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.actions import dealt_out
 from shoplens.sources.schemas import ACTION_COLUMNS
 
 
@@ -47,7 +48,7 @@ def action_reference_check(
 
 def duplicate_action_rows(actions: DataFrame) -> DataFrame:
     """Per date: distinct rows, extra copies and rows present more than once (nulls equal nulls)."""
-    copies = actions.groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    copies = dealt_out(actions, *ACTION_COLUMNS).groupBy(*ACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     return copies.groupBy("date").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         (F.sum("_c") - F.count(F.lit(1))).cast("bigint").alias("extra_copies"),
