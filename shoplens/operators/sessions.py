@@ -173,16 +173,16 @@ def session_stats(actions: DataFrame) -> DataFrame:
 
 
 def daily_session_funnel(actions: DataFrame) -> DataFrame:
-    """Per day of a session's first action: sessions, and those with a search, click, order and payment."""
+    """Per day of a session's first action: sessions, and those with a search, click, order and payment.
+
+    Actions are first folded per session and day.  The smallest of some texts is
+    found by sorting, which so meets few rows a session and not all its actions.
+    """
     kind = action_kind()
-    per_session = actions.groupBy("session_id").agg(
-        F.min("action_time").alias("_first"),
-        F.max(F.coalesce(kind == SEARCH, F.lit(False)).cast("int")).alias("_s"),
-        F.max(F.coalesce(kind == CLICK, F.lit(False)).cast("int")).alias("_c"),
-        F.max(F.coalesce(kind == ORDER, F.lit(False)).cast("int")).alias("_o"),
-        F.max(F.coalesce(kind == PAY, F.lit(False)).cast("int")).alias("_p"),
-    )
-    return per_session.groupBy(F.substring("_first", 1, 10).alias("date")).agg(
+    had = {name: F.coalesce(kind == k, F.lit(False)).cast("int") for name, k in (("_s", SEARCH), ("_c", CLICK), ("_o", ORDER), ("_p", PAY))}
+    per_day = actions.groupBy("session_id", F.substring("action_time", 1, 10).alias("_day")).agg(*[F.max(flag).alias(name) for name, flag in had.items()])
+    per_session = per_day.groupBy("session_id").agg(F.min("_day").alias("date"), *[F.max(name).alias(name) for name in had])
+    return per_session.groupBy("date").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("_s").cast("bigint").alias("with_search"),
         F.sum("_c").cast("bigint").alias("with_click"),

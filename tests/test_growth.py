@@ -29,3 +29,10 @@ def test_longer_logs_are_dealt_to_more_tasks(log, monkeypatch, job):
     monkeypatch.setattr(reading, "ROWS_PER_TASK", 50)
     assert ", 17), REPARTITION_BY_NUM" in plan(job(log))
     assert sorted(job(log).collect()) == want
+
+
+def test_funnel_sorts_no_single_actions(log):
+    funnel = sessions.daily_session_funnel(log)
+    assert "partial_min(action_time" not in plan(funnel)
+    assert sum(r.sessions for r in funnel.collect()) == 40
+    assert {r.date for r in funnel.collect()} == {"2024-06-01", "2024-06-21"}
