@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import table_path
-from shoplens.sources.workspace import new_work_dir
+from shoplens.sources.workspace import settled
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def settled(df: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared work folder and read it back, so nothing before it runs again."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def attach(docs: DataFrame, facts: DataFrame, key: str = "doc_id", build_hash: bool = True) -> DataFrame:
     """Left join facts to docs by key; the facts' other columns come last, each named `_fact_NAME`.
 

@@ -3,8 +3,8 @@
 import pytest
 
 from shoplens.functions import actions as reading
-from shoplens.operators import quality, sessions
-from shoplens.sources.schemas import USER_VISIT_ACTION
+from shoplens.operators import models, quality, sessions
+from shoplens.sources.schemas import USER_INFO, USER_VISIT_ACTION
 
 
 @pytest.fixture
@@ -36,3 +36,10 @@ def test_funnel_sorts_no_single_actions(log):
     assert "partial_min(action_time" not in plan(funnel)
     assert sum(r.sessions for r in funnel.collect()) == 40
     assert {r.date for r in funnel.collect()} == {"2024-06-01", "2024-06-21"}
+
+
+def test_only_payments_after_the_first_actions_count(spark, log):
+    users = spark.createDataFrame([], USER_INFO)
+    paid = {r.session_id for r in models.session_features(log, users).where("paid = 1").collect()}
+    later = log.where("pay_category_ids is not null and page_id >= 2")
+    assert paid == {r.session_id for r in later.select("session_id").distinct().collect()}
