@@ -43,3 +43,12 @@ def test_only_payments_after_the_first_actions_count(spark, log):
     paid = {r.session_id for r in models.session_features(log, users).where("paid = 1").collect()}
     later = log.where("pay_category_ids is not null and page_id >= 2")
     assert paid == {r.session_id for r in later.select("session_id").distinct().collect()}
+
+
+def test_segments_of_users_with_many_categories(spark):
+    """Made-up clicks and orders: an id written in two ways is one category, and vectors hold a user's own categories only."""
+    row = lambda user, clicked, ordered: ("2024-06-01", user, "s", 1, "2024-06-01 10:00:00", None, clicked, -1, ordered, None, None, None, 1)
+    actions = [row(u, 1000 + 7 * u, None) for u in range(60)] + [row(u, -1, "7,07") for u in range(30)]
+    users = spark.createDataFrame([(u, "u", "n", 30, None, None) for u in range(50)], USER_INFO)
+    found = models.user_category_segments(spark.createDataFrame(actions, USER_VISIT_ACTION), users, k=2).collect()
+    assert {(r.user_id, r.top_category, r.weight) for r in found} == {(u, 7, 7.0) if u < 30 else (u, 1000 + 7 * u, 1.0) for u in range(50)}
