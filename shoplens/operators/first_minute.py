@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind, action_ts, distinct_actions
+from shoplens.sources.workspace import settled
 
 OPENING_SECONDS = 60
 HABIT_WEIGHT = 3.0  # sessions that the average counts for in a user's habit
@@ -24,7 +25,7 @@ def opening_features(actions: DataFrame) -> DataFrame:
     left out.
     """
     kind = F.coalesce(action_kind(), F.lit(""))
-    timed = distinct_actions(actions).select("session_id", "user_id", "page_id", "pay_product_ids", kind.alias("kind"), F.unix_seconds(action_ts()).alias("second"))
+    timed = distinct_actions(actions, by=("session_id",)).select("session_id", "user_id", "page_id", "pay_product_ids", kind.alias("kind"), F.unix_seconds(action_ts()).alias("second"))
     timed = timed.where("second is not null")
     starts = timed.groupBy("session_id").agg(F.min("second").alias("start"))
     placed = timed.join(starts, "session_id").withColumn("opening", F.col("second") <= F.col("start") + OPENING_SECONDS)
@@ -67,7 +68,9 @@ def opening_purchase_scores(actions: DataFrame, held_out_from: str) -> DataFrame
     the same.
     """
     boundary = F.unix_seconds(action_ts(F.lit(f"{held_out_from} 00:00:00")))
-    sessions = with_habits(opening_features(actions).withColumn("known", F.col("start") < boundary), "known")
+    # The estimators go over the sessions again and again; their actions are read once.
+    sessions = settled(opening_features(actions).withColumn("known", F.col("start") < boundary), "session-openings")
+    sessions = with_habits(sessions, "known")
     known, new = sessions.where("known"), sessions.where("not known")
     if known.select("paid").distinct().count() < 2:
         return new.select("session_id", "paid", F.col("habit").alias("score"))

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.functions import actions as reading
-from shoplens.operators import models, quality, sessions
+from shoplens.operators import first_minute, models, quality, sessions
 from shoplens.sources.schemas import USER_INFO, USER_VISIT_ACTION
 
 
@@ -38,6 +38,15 @@ def test_funnel_sorts_no_single_actions(log):
     assert {r.date for r in funnel.collect()} == {"2024-06-01", "2024-06-21"}
 
 
+def test_models_read_the_actions_once(spark, log, tmp_path):
+    log.write.parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    users = spark.createDataFrame([(1, "u", "n", 30, "cook", "female")], USER_INFO)
+    for scored in (models.session_purchase_propensity(log, users), first_minute.opening_purchase_scores(log, "2024-06-15")):
+        assert scored.count() > 0
+        assert not [f for f in scored.inputFiles() if str(tmp_path) in f]
+
+
 def test_only_payments_after_the_first_actions_count(spark, log):
     users = spark.createDataFrame([], USER_INFO)
     paid = {r.session_id for r in models.session_features(log, users).where("paid = 1").collect()}
