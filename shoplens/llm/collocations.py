@@ -25,6 +25,7 @@ MIN_COUNT = 30
 FIRST = 2000  # phrases returned for each language
 COVERED = 80  # percent of a phrase's occurrences that a longer one must hold to replace it
 SIEVE_BITS = 26  # frequent runs of words are sent to all tasks as a bitmap of 2**26 bits, whatever their number
+SHARES = 64  # of a language's phrases, for ranking
 NO_LANGUAGE = "und"
 
 _COLUMNS = [f"w{i + 1}" for i in range(MAX_WORDS)]
@@ -156,7 +157,10 @@ def collocations(docs: DataFrame, first: int = FIRST, min_count: int = MIN_COUNT
     weakest = cuts.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r")).alias("cut")).select("lang", "phrase", "cut.*")
     inner = _replaced(counts)
     kept = weakest.join(inner, ["lang", "phrase"], "left").where(F.col("longest").isNull() | (wide("longest") * 100 < wide("a") * covered))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
+    # A language's best phrases are among the best of each of its shares, which are sorted side by side.
+    kept = kept.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES)))
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
     total = counts.where("words = 0").select("lang", "n")
-    return best.join(total, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    return kept.join(total, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

@@ -64,3 +64,9 @@ def test_phrases_of_odd_tables(spark, data_root):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_phrases_of_one_language_are_ranked_by_several_tasks(spark):
+    ranked = collocations(spark.createDataFrame([("en", "new york city")], "lang string, text string"), min_count=1)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(lang#\d+, share#\d+", plan)
