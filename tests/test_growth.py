@@ -3,8 +3,8 @@
 import pytest
 
 from shoplens.functions import actions as reading
-from shoplens.operators import first_minute, models, quality, sessions
-from shoplens.sources.schemas import USER_INFO, USER_VISIT_ACTION
+from shoplens.operators import enriched, first_minute, models, quality, sessions
+from shoplens.sources.schemas import CITY_INFO, PRODUCT_INFO, USER_INFO, USER_VISIT_ACTION
 
 
 @pytest.fixture
@@ -38,6 +38,18 @@ def test_funnel_sorts_no_single_actions(log):
     assert {r.date for r in funnel.collect()} == {"2024-06-01", "2024-06-21"}
 
 
+def test_attributes_are_joined_without_sorting_actions(spark, log):
+    users = spark.createDataFrame([(1, "u", "n", 30, "cook", "female")] * 2, USER_INFO)
+    products = spark.createDataFrame([(5, "pot", '{"channel":"own"}'), (-1, "none", None)], PRODUCT_INFO)
+    cities = spark.createDataFrame([(1, "Rome", "South")], CITY_INFO)
+    rows = enriched.enriched_actions(log, users, products, cities)
+    assert plan(rows).count("ShuffledHashJoin") == 2
+    found = rows.collect()
+    assert len(found) == 400
+    assert {(r.click_product_id, r.product_name) for r in found} == {(5, "pot"), (-1, None)}
+    assert {r.age for r in found if r.user_id == 1} == {30} and {r.age for r in found if r.user_id != 1} == {None}
+
+
 def test_models_read_the_actions_once(spark, log, tmp_path):
     log.write.parquet(f"{tmp_path}/log")
     log = spark.read.parquet(f"{tmp_path}/log")
