@@ -88,6 +88,22 @@ def test_same_result_in_one_micro_batch(spark, workdir, job_cls):
     assert [(b.user_id, b.max_count) for b in job.blacklist(spark).collect()] == [("u1", 4)]
 
 
+def test_only_users_near_the_threshold_are_followed_by_batch(spark, workdir, monkeypatch):
+    feed = f"{workdir}/feed"
+    write_feed(spark, feed, feed_batches())
+    followed = []
+
+    def running_counts(clicks, prior, counts=ads.running_counts):
+        followed.append({r.user_id for r in clicks.select("user_id").distinct().collect()})
+        return counts(clicks, prior)
+
+    monkeypatch.setattr(ads, "running_counts", running_counts)
+    job = AdClickJob(f"{workdir}/job", threshold=3)
+    run(job, spark, feed)
+    assert followed == [{"u1"}]
+    assert [b.user_id for b in job.blacklist(spark).collect()] == ["u1"]
+
+
 def _snapshot(job, spark):
     return {
         "top": spark_rows(job.published(spark)),
