@@ -24,33 +24,36 @@ def _hour() -> Column:
     return F.substring("action_time", 1, 13)
 
 
-def page_pairs(actions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Every consecutive pair of a session: ``session_id, from_page, to_page`` plus ``carry``.
+def page_pairs(actions: DataFrame, carry: tuple[str, ...] = (), by: tuple[str, ...] = ()) -> DataFrame:
+    """Every consecutive pair of a session: ``session_id, from_page, to_page`` plus ``carry`` and ``by``.
 
     ``carry`` columns are taken from the first row of each pair (for example
-    the ``date`` a jump is reported under).
+    the ``date`` a jump is reported under).  Rows that differ in the columns
+    ``by`` are not of the same session.
     """
-    base = actions.select("session_id", _hour().alias("_h"), *ORDER_COLS, *carry)
-    w = Window.partitionBy("session_id", "_h").orderBy(*ORDER_COLS, *carry)
+    session = ["session_id", *by]
+    base = actions.select(*session, _hour().alias("_h"), *ORDER_COLS, *carry)
+    w = Window.partitionBy(*session, "_h").orderBy(*ORDER_COLS, *carry)
     seq = base.withColumns({"_next": F.lead("page_id").over(w), "_previous": F.lag("page_id").over(w)})
     inner = seq.where(F.col("_next").isNotNull()).select(
-        "session_id", F.col("page_id").alias("from_page"), F.col("_next").alias("to_page"), *carry
+        *session, F.col("page_id").alias("from_page"), F.col("_next").alias("to_page"), *carry
     )
     # Each hour's ends come from the same windowed rows, so the actions are read and shuffled once.
     ends = seq.where(F.col("_next").isNull() | F.col("_previous").isNull())
-    edges = ends.groupBy("session_id", "_h").agg(
-        F.min(F.struct(*ORDER_COLS)).alias("_first"),
-        F.max(F.struct(*ORDER_COLS, *carry)).alias("_last"),
+    # An hour has one first and one last row.  Their pages are numbers, so that they are summed up without sorting again.
+    edges = ends.groupBy(*session, "_h").agg(
+        F.max(F.when(F.col("_previous").isNull(), F.col("page_id"))).alias("_first"),
+        *[F.max(F.when(F.col("_next").isNull(), F.col(c))).alias(f"_last_{c}") for c in ("page_id", *carry)],
     )
-    wh = Window.partitionBy("session_id").orderBy("_h")
+    wh = Window.partitionBy(*session).orderBy("_h")
     cross = (
         edges.withColumn("_next_first", F.lead("_first").over(wh))
         .where(F.col("_next_first").isNotNull())
         .select(
-            "session_id",
-            F.col("_last.page_id").alias("from_page"),
-            F.col("_next_first.page_id").alias("to_page"),
-            *[F.col(f"_last.{c}").alias(c) for c in carry],
+            *session,
+            F.col("_last_page_id").alias("from_page"),
+            F.col("_next_first").alias("to_page"),
+            *[F.col(f"_last_{c}").alias(c) for c in carry],
         )
     )
     return inner.unionByName(cross)

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.functions import actions as reading
-from shoplens.operators import enriched, first_minute, models, quality, sessions
+from shoplens.operators import enriched, first_minute, models, quality, sessions, set_reports
 from shoplens.sources.schemas import CITY_INFO, PRODUCT_INFO, USER_INFO, USER_VISIT_ACTION
 
 
@@ -38,6 +38,15 @@ def test_funnel_sorts_no_single_actions(log):
     assert {r.date for r in funnel.collect()} == {"2024-06-01", "2024-06-21"}
 
 
+def test_hours_of_sessions_are_linked_without_another_sort(log):
+    assert "SortAggregate" not in plan(sessions.page_pairs(log))
+
+
+def test_sets_that_select_the_same_actions_share_a_cohort(spark):
+    sets = spark.createDataFrame([(1, None, ["a"]), (2, None, ["a"]), (3, 20, ["a"]), (4, None, [])], "condition_id long, start_age int, city array<string>")
+    assert {tuple(r) for r in set_reports.shared_cohorts(sets).collect()} == {(1, 1), (2, 1), (3, 3), (4, 4)}
+
+
 def test_attributes_are_joined_without_sorting_actions(spark, log):
     users = spark.createDataFrame([(1, "u", "n", 30, "cook", "female")] * 2, USER_INFO)
     products = spark.createDataFrame([(5, "pot", '{"channel":"own"}'), (-1, "none", None)], PRODUCT_INFO)
