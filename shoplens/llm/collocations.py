@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.tables import settled
 from shoplens.llm.textscan import BYTE_CODES, LOWER, SPACE, Texts, Words, hashes_between, mix, prefix_sums, span_hashes, text_slices
+from shoplens.sources.workspace import shuffles_deleted
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -146,7 +147,8 @@ def collocations(docs: DataFrame, first: int = FIRST, min_count: int = MIN_COUNT
     the phrase.  Null and empty texts have no words; a null lang reads `und`;
     repeated rows count each, whatever their doc_id.
     """
-    counts = settled(phrase_counts(docs, min_count), "phrase-counts")
+    with shuffles_deleted(docs.sparkSession):
+        counts = settled(phrase_counts(docs, min_count), "phrase-counts")
     cut = F.explode(F.sequence(F.lit(1), F.col("words") - 1))
     cuts = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), cut.alias("k"))
     cuts = cuts.select("*", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("words")).alias("right"))

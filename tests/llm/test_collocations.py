@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+from shoplens.llm import collocations as counting
 from shoplens.llm.collocations import collocations
 from shoplens.llm.tables import read
+from shoplens.sources.workspace import SHUFFLE_CLEANUP_CONF
 
 UPPER = {c: c + 32 for c in range(65, 91)}
 
@@ -70,3 +72,17 @@ def test_phrases_of_one_language_are_ranked_by_several_tasks(spark):
     ranked = collocations(spark.createDataFrame([("en", "new york city")], "lang string, text string"), min_count=1)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(lang#\d+, share#\d+", plan)
+
+
+def test_each_pass_over_the_texts_frees_its_disk(spark, monkeypatch):
+    seen = []
+
+    def settled(df, name, write=counting.settled):
+        seen.append(spark.conf.get(SHUFFLE_CLEANUP_CONF))
+        return write(df, name)
+
+    monkeypatch.setattr(counting, "settled", settled)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    found = collocations(spark.createDataFrame([("en", "new york city")], "lang string, text string"), min_count=1)
+    assert seen == ["true"] and spark.conf.get(SHUFFLE_CLEANUP_CONF) == before == "false"
+    assert [r.phrase for r in found.collect()] == ["new york city"]
